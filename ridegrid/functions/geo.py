@@ -88,14 +88,30 @@ def bbox_centre(xmin: str = "xmin", ymin: str = "ymin", xmax: str = "xmax", ymax
 
 
 def lat_lon(x: Column, y: Column, proj: LambertConic = NY_LONG_ISLAND) -> tuple[Column, Column]:
-    """Projected (x, y) in the projection's unit -> (latitude, longitude) in degrees."""
-    n, big_f, rho0 = proj.constants
-    a = proj.semi_major_m
+    """Projected (x, y) in the projection's unit -> (latitude, longitude) in degrees.
+
+    A single pair of expressions; :func:`with_lat_lon` computes the same in staged projections,
+    which keeps the expression trees small when a table is projected more than once.
+    """
+    dx, dy = _offsets(x, y, proj)
+    return _lat(_chi(dx, dy, proj), proj), _lon(dx, dy, proj)
+
+
+def _offsets(x: Column, y: Column, proj: LambertConic) -> tuple[Column, Column]:
+    _, _, rho0 = proj.constants
     dx = x * F.lit(proj.unit_m) - F.lit(proj.false_easting_m)
     dy = F.lit(rho0) - (y * F.lit(proj.unit_m) - F.lit(proj.false_northing_m))
-    rho = F.hypot(dx, dy)
-    t = F.pow(rho / F.lit(a * big_f), F.lit(1.0 / n))
-    chi = F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
+    return dx, dy
+
+
+def _chi(dx: Column, dy: Column, proj: LambertConic) -> Column:
+    """Conformal latitude (radians) from the offsets to the projection's apex."""
+    n, big_f, _ = proj.constants
+    t = F.pow(F.hypot(dx, dy) / F.lit(proj.semi_major_m * big_f), F.lit(1.0 / n))
+    return F.lit(math.pi / 2) - F.lit(2.0) * F.atan(t)
+
+
+def _lat(chi: Column, proj: LambertConic) -> Column:
     c2, c4, c6, c8 = proj.series
     phi = (
         chi
@@ -104,5 +120,24 @@ def lat_lon(x: Column, y: Column, proj: LambertConic = NY_LONG_ISLAND) -> tuple[
         + F.lit(c6) * F.sin(F.lit(6.0) * chi)
         + F.lit(c8) * F.sin(F.lit(8.0) * chi)
     )
-    lam = F.lit(math.radians(proj.lon0)) + F.atan2(dx, dy) / F.lit(n)
-    return F.degrees(phi), F.degrees(lam)
+    return F.degrees(phi)
+
+
+def _lon(dx: Column, dy: Column, proj: LambertConic) -> Column:
+    n, _, _ = proj.constants
+    return F.degrees(F.lit(math.radians(proj.lon0)) + F.atan2(dx, dy) / F.lit(n))
+
+
+def with_lat_lon(df, x: str, y: str, proj: LambertConic = NY_LONG_ISLAND, keep: tuple[str, ...] = ()):
+    """Add ``latitude`` and ``longitude`` for the points in columns ``x``, ``y`` of ``df``.
+
+    Staged: offsets, then the conformal latitude once per row, then both angles.
+    """
+    dx, dy = _offsets(F.col(x), F.col(y), proj)
+    staged = df.select(*keep, dx.alias("_dx"), dy.alias("_dy"))
+    staged = staged.select(*keep, "_dx", "_dy", _chi(F.col("_dx"), F.col("_dy"), proj).alias("_chi"))
+    return staged.select(
+        *keep,
+        _lat(F.col("_chi"), proj).alias("latitude"),
+        _lon(F.col("_dx"), F.col("_dy"), proj).alias("longitude"),
+    )

@@ -6,6 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridegrid.operators.enrich import zone_points
+from ridegrid.operators.sizing import DEFAULT_BROADCAST_ROWS
 from ridegrid.plans import curate as curate_plan
 from ridegrid.plans.merge import merge_pickups, tagged_trips
 from ridegrid.plans.zones import build_zone_table
@@ -39,8 +41,14 @@ class TripSources:
     def zone_table(self) -> DataFrame:
         return build_zone_table(self.zone_shapes)
 
+    @cached_property
+    def zones_broadcastable(self) -> bool:
+        """Whether the distinct zone rows are few enough to ship to every task (checked once)."""
+        return zone_points(self.zone_table).count() <= DEFAULT_BROADCAST_ROWS
+
     def _curate(self, sources, **kw) -> DataFrame:
-        return curate_plan.curate([(self.table(name), layout) for name, layout in sources], self.zone_table, **kw)
+        tables = [(self.table(name), layout) for name, layout in sources]
+        return curate_plan.curate(tables, self.zone_table, broadcast_zones=self.zones_broadcastable, **kw)
 
     @cached_property
     def curated_fhv(self) -> DataFrame:

@@ -45,11 +45,17 @@ def enrich_end(
     return joined.drop(f"_{role}_locationid")
 
 
-def enrich_trip_ends(trips: DataFrame, points: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_trip_ends(
+    trips: DataFrame,
+    points: DataFrame,
+    broadcast: bool | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """Join the zone table twice: pickup by ``pulocationid``, drop-off by ``dolocationid``.
 
-    The size of the zone side is checked once; both joins then share one broadcast.
+    The size of the zone side is checked once (unless ``broadcast`` is given); both joins then
+    share one broadcast.
     """
-    small = points.count() <= max_broadcast_rows
+    small = points.count() <= max_broadcast_rows if broadcast is None else broadcast
     out = enrich_end(trips, points, "pulocationid", "pickup", broadcast=small)
     return enrich_end(out, points, "dolocationid", "dropoff", broadcast=small)

@@ -45,7 +45,12 @@ GREEN_SOURCES = (("green_coord_trips", GREEN_COORDINATES), ("green_zone_trips",
 YELLOW_SOURCES = (("yellow_coord_trips", YELLOW_COORDINATES), ("yellow_zone_trips", YELLOW_ZONE_IDS))
 
 
-def curate(sources: Sequence[tuple[DataFrame, RawLayout]], zone_table: DataFrame, with_distance: bool = True) -> DataFrame:
+def curate(
+    sources: Sequence[tuple[DataFrame, RawLayout]],
+    zone_table: DataFrame,
+    with_distance: bool = True,
+    broadcast_zones: bool | None = None,
+) -> DataFrame:
     """Conform each layout, keep the distinct trips, then add zone values at both ends.
 
     The result is the set of distinct rows of (conformed trip x pickup zone row x drop-off zone
@@ -55,12 +60,13 @@ def curate(sources: Sequence[tuple[DataFrame, RawLayout]], zone_table: DataFrame
     zone joins are broadcast hash joins that add no exchange.
 
     Coordinate layouts keep their recorded coordinates and get no zone; zone-id layouts take
-    the coordinates of the zone centres.
+    the coordinates of the zone centres. ``broadcast_zones`` passes a size check already made
+    on the zone table; ``None`` checks it here.
     """
     trips = union_distinct(*[conform(df, layout) for df, layout in sources])
     raw = {c: f"_raw_{c}" for c in COORDINATE_COLUMNS}
     trips = trips.withColumnsRenamed(raw)
-    enriched = enrich_trip_ends(trips, zone_points(zone_table))
+    enriched = enrich_trip_ends(trips, zone_points(zone_table), broadcast=broadcast_zones)
     out = []
     for c in CURATED_COLUMNS:
         if c in raw:
@@ -194,3 +200,18 @@ CURATED_SQL = "WITH " + ",\n".join(
 )""",
     ]
 )
+
+CURATE_FHV_SQL = CURATED_SQL + "\nSELECT * FROM curated_fhv"
+CURATE_GREEN_SQL = CURATED_SQL + "\nSELECT * FROM curated_green"
+CURATE_YELLOW_SQL = CURATED_SQL + "\nSELECT * FROM curated_yellow"
+BUILD_ZONE_TABLE_SQL = CURATED_SQL + "\nSELECT * FROM zone_table"
+ZONE_LOOKUP_UNIQUE_SQL = CURATED_SQL + """
+SELECT locationid, zone, borough, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY locationid
+            ORDER BY zone COLLATE "C" ASC NULLS FIRST, borough COLLATE "C" ASC NULLS FIRST,
+                     latitude ASC NULLS FIRST, longitude ASC NULLS FIRST) AS rn
+  FROM zone_table
+) WHERE rn = 1"""
+ZONE_ID_CONFLICTS_SQL = """
+SELECT locationid, COUNT(*) AS shapes, COUNT(DISTINCT zone) AS zone_names, COUNT(*) * COUNT(*) AS zone_rows
+FROM zone_shapes GROUP BY locationid HAVING COUNT(*) >= 2"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.timeparse import date_parts, in_years
 from ridegrid.operators.setops import union_all
-from ridegrid.plans.curate import CURATED_COLUMNS
+from ridegrid.plans.curate import CURATED_COLUMNS, CURATED_SQL
 from ridegrid.settings import FHV, FIRST_YEAR, GREEN, LAST_YEAR, YELLOW
 
 MERGED_COLUMNS = ("Category", "pickup_datetime", "pickup_zone", "year", "month", "day")
@@ -45,3 +45,16 @@ def merge_pickups(
     return tagged.where(in_years("pickup_datetime", first_year, last_year)).select(
         "Category", "pickup_datetime", "pickup_zone", *date_parts("pickup_datetime")
     )
+
+
+MERGE_PICKUPS_SQL = CURATED_SQL + "\nSELECT * FROM pickups"
+CURATION_ROW_COUNTS_SQL = CURATED_SQL + """
+, raw AS (
+  SELECT 'FHV' AS Category, COUNT(*) AS n FROM fhv_base_trips UNION ALL SELECT 'FHV', COUNT(*) FROM fhv_zone_trips
+  UNION ALL SELECT 'Green', COUNT(*) FROM green_coord_trips UNION ALL SELECT 'Green', COUNT(*) FROM green_zone_trips
+  UNION ALL SELECT 'Yellow', COUNT(*) FROM yellow_coord_trips UNION ALL SELECT 'Yellow', COUNT(*) FROM yellow_zone_trips
+)
+SELECT r.Category, r.raw_rows, c.curated_rows, COALESCE(m.merged_rows, 0) AS merged_rows
+FROM (SELECT Category, SUM(n)::BIGINT AS raw_rows FROM raw GROUP BY ALL) r
+LEFT JOIN (SELECT Category, COUNT(*) AS curated_rows FROM trips GROUP BY ALL) c USING (Category)
+LEFT JOIN (SELECT Category, COUNT(*) AS merged_rows FROM pickups GROUP BY ALL) m USING (Category)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import NY_LONG_ISLAND, LambertConic, bbox_centre, lat_lon
+from ridegrid.functions.geo import NY_LONG_ISLAND, LambertConic, bbox_centre, with_lat_lon
 from ridegrid.operators.sizing import broadcast_if_small
 
 ZONE_TABLE_COLUMNS = ("objectid", "shape_leng", "shape_area", "zone", "locationid", "borough", "latitude", "longitude")
@@ -14,8 +14,8 @@ ZONE_TABLE_COLUMNS = ("objectid", "shape_leng", "shape_area", "zone", "locationi
 def zone_centres(shapes: DataFrame, proj: LambertConic = NY_LONG_ISLAND) -> DataFrame:
     """One (locationid, latitude, longitude) per shape, from its bounding-box midpoint."""
     x, y = bbox_centre()
-    lat, lon = lat_lon(x, y, proj)
-    return shapes.select("locationid", lat.alias("latitude"), lon.alias("longitude"))
+    centres = shapes.select("locationid", x.alias("_x"), y.alias("_y"))
+    return with_lat_lon(centres, "_x", "_y", proj, keep=("locationid",))
 
 
 def build_zone_table(shapes: DataFrame, proj: LambertConic = NY_LONG_ISLAND, unique_ids: bool = False) -> DataFrame:
