@@ -58,3 +58,9 @@ SELECT r.Category, r.raw_rows, c.curated_rows, COALESCE(m.merged_rows, 0) AS mer
 FROM (SELECT Category, SUM(n)::BIGINT AS raw_rows FROM raw GROUP BY ALL) r
 LEFT JOIN (SELECT Category, COUNT(*) AS curated_rows FROM trips GROUP BY ALL) c USING (Category)
 LEFT JOIN (SELECT Category, COUNT(*) AS merged_rows FROM pickups GROUP BY ALL) m USING (Category)"""
+
+AD_HOC_SQL_SQL = CURATED_SQL + """
+SELECT Category, year, COUNT(*) AS pickups,
+       AVG(CAST(CASE WHEN pickup_zone IS NULL THEN 1 ELSE 0 END AS DOUBLE)) AS null_zone_share,
+       COUNT(DISTINCT pickup_zone) AS zones
+FROM pickups GROUP BY Category, year"""
