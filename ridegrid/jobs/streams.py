@@ -36,7 +36,7 @@ def stream_zone_demand(spark: SparkSession, source_dir: str, work_dir: str | Non
     """Live pickups per location and 10-minute bucket from the six raw tables."""
     prepare(spark)
     work_dir = work_dir or fresh_dir(spark, "stream-zone-demand")
-    trips = live.trip_stream(spark, source_dir, RAW_TRIP_TABLES, max_files_per_trigger)
+    trips = live.trip_stream(spark, source_dir, RAW_TRIP_TABLES, "30 minutes", max_files_per_trigger)
     _run_update_stream(live.zone_demand(trips), work_dir)
     return latest_rows(spark, f"{work_dir}/updates", ["pulocationid", "bucket_start"], ["bucket_end", "pickups"]).select(
         "pulocationid", "bucket_start", "bucket_end", "pickups"
@@ -47,8 +47,8 @@ def stream_zone_gap(spark: SparkSession, source_dir: str, work_dir: str | None =
     """Live gap per location and 10-minute bucket from the zone-id tables."""
     prepare(spark)
     work_dir = work_dir or fresh_dir(spark, "stream-zone-gap")
-    trips = live.trip_stream(spark, source_dir, ZONE_ID_TABLES, max_files_per_trigger)
-    _run_update_stream(live.zone_gap(trips), work_dir)
+    events = live.gap_event_stream(spark, source_dir, ZONE_ID_TABLES, "30 minutes", max_files_per_trigger)
+    _run_update_stream(live.zone_gap(events), work_dir)
     return latest_rows(spark, f"{work_dir}/updates", ["locationid", "bucket_start"], ["pickups", "dropoffs", "gap"])
 
 
@@ -56,7 +56,7 @@ def stream_category_daily(spark: SparkSession, source_dir: str, work_dir: str |
     """Live daily pickups per category from the six raw tables."""
     prepare(spark)
     work_dir = work_dir or fresh_dir(spark, "stream-category-daily")
-    trips = live.trip_stream(spark, source_dir, RAW_TRIP_TABLES, max_files_per_trigger)
+    trips = live.trip_stream(spark, source_dir, RAW_TRIP_TABLES, "1 day", max_files_per_trigger)
     _run_update_stream(live.category_daily(trips), work_dir)
     return latest_rows(spark, f"{work_dir}/updates", ["Category", "pickup_date"], ["pickups"])
 

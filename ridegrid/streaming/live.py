@@ -34,68 +34,84 @@ def _id(col: str | None) -> F.Column:
     return F.col(col).cast("bigint") if col else F.lit(None).cast("bigint")
 
 
-def trip_stream(spark: SparkSession, root: str, tables: Iterable[str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw trip rows of several tables as one stream of parsed, in-range pickups.
+def table_trips(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One raw table as a stream of parsed, in-range pickups.
 
     Columns: ``Category, pulocationid, dolocationid, pickup_time, dropoff_time``. Rows whose
     pickup does not parse or lies outside the analysis years are dropped here, before any
     watermark.
     """
+    times = TIME_COLUMNS[name]
+    pu, do = ID_COLUMNS[name]
+    s = stream_table(spark, root, name, max_files_per_trigger=max_files_per_trigger)
+    return s.select(
+        F.lit(category_of(name)).alias("Category"),
+        _id(pu).alias("pulocationid"),
+        _id(do).alias("dolocationid"),
+        parse_trip_time(times[0]).alias("pickup_time"),
+        (parse_trip_time(times[1]) if len(times) > 1 else F.lit(None).cast("timestamp")).alias("dropoff_time"),
+    ).where(in_years("pickup_time"))
+
+
+def trip_stream(
+    spark: SparkSession,
+    root: str,
+    tables: Iterable[str],
+    lateness: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Pickups of several tables as one stream, each table with its own watermark.
+
+    Spark keeps the smallest of the tables' watermarks, so a row is treated as late only when
+    it is behind every table's progress, never because another table runs ahead in time.
+    """
+    parts = [table_trips(spark, root, n, max_files_per_trigger).withWatermark("pickup_time", lateness) for n in tables]
+    return union_all(*parts)
+
+
+def gap_event_stream(
+    spark: SparkSession,
+    root: str,
+    tables: Iterable[str],
+    lateness: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Pickup and drop-off events (``locationid, event_time, p, d``) of trips with both ids and times."""
     parts = []
     for name in tables:
-        times = TIME_COLUMNS[name]
-        pu, do = ID_COLUMNS[name]
-        s = stream_table(spark, root, name, max_files_per_trigger=max_files_per_trigger)
-        parts.append(
-            s.select(
-                F.lit(category_of(name)).alias("Category"),
-                _id(pu).alias("pulocationid"),
-                _id(do).alias("dolocationid"),
-                parse_trip_time(times[0]).alias("pickup_time"),
-                (parse_trip_time(times[1]) if len(times) > 1 else F.lit(None).cast("timestamp")).alias("dropoff_time"),
+        trips = table_trips(spark, root, name, max_files_per_trigger)
+        usable = trips.where(F.col("dropoff_time").isNotNull() & F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
+        events = usable.select(
+            F.inline(
+                F.array(
+                    F.struct(F.col("pulocationid").alias("locationid"), F.col("pickup_time").alias("event_time"), F.lit(1).alias("p"), F.lit(0).alias("d")),
+                    F.struct(F.col("dolocationid").alias("locationid"), F.col("dropoff_time").alias("event_time"), F.lit(0).alias("p"), F.lit(1).alias("d")),
+                )
             )
         )
-    return union_all(*parts).where(in_years("pickup_time"))
+        parts.append(events.withWatermark("event_time", lateness))
+    return union_all(*parts)
 
 
-def zone_demand(trips: DataFrame, width: str = "10 minutes", lateness: str = "30 minutes") -> DataFrame:
+def zone_demand(trips: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Pickups per location id and tumbling bucket, kept up to date (NULL id is a group)."""
-    counts = (
-        trips.withWatermark("pickup_time", lateness)
-        .groupBy(F.window("pickup_time", width).alias("w"), "pulocationid")
-        .agg(F.count(F.lit(1)).alias("pickups"))
-    )
+    counts = trips.groupBy(F.window("pickup_time", width).alias("w"), "pulocationid").agg(F.count(F.lit(1)).alias("pickups"))
     return counts.select("pulocationid", F.col("w.start").alias("bucket_start"), F.col("w.end").alias("bucket_end"), "pickups")
 
 
-def zone_gap(trips: DataFrame, width: str = "10 minutes", lateness: str = "30 minutes") -> DataFrame:
-    """Pickups, drop-offs and gap per location and bucket from trips with both ids and times."""
-    usable = trips.where(F.col("dropoff_time").isNotNull() & F.col("pulocationid").isNotNull() & F.col("dolocationid").isNotNull())
-    events = usable.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("pulocationid").alias("locationid"), F.col("pickup_time").alias("event_time"), F.lit(1).alias("p"), F.lit(0).alias("d")),
-                F.struct(F.col("dolocationid").alias("locationid"), F.col("dropoff_time").alias("event_time"), F.lit(0).alias("p"), F.lit(1).alias("d")),
-            )
-        )
-    )
-    agg = (
-        events.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", width).alias("w"), "locationid")
-        .agg(F.sum("p").cast("bigint").alias("pickups"), F.sum("d").cast("bigint").alias("dropoffs"))
+def zone_gap(events: DataFrame, width: str = "10 minutes") -> DataFrame:
+    """Pickups, drop-offs and gap per location and bucket."""
+    agg = events.groupBy(F.window("event_time", width).alias("w"), "locationid").agg(
+        F.sum("p").cast("bigint").alias("pickups"), F.sum("d").cast("bigint").alias("dropoffs")
     )
     return agg.select(
         "locationid", F.col("w.start").alias("bucket_start"), "pickups", "dropoffs", (F.col("pickups") - F.col("dropoffs")).alias("gap")
     )
 
 
-def category_daily(trips: DataFrame, lateness: str = "1 day") -> DataFrame:
+def category_daily(trips: DataFrame) -> DataFrame:
     """Pickups per Category and calendar day, kept up to date."""
-    agg = (
-        trips.withWatermark("pickup_time", lateness)
-        .groupBy(F.window("pickup_time", "1 day").alias("w"), "Category")
-        .agg(F.count(F.lit(1)).alias("pickups"))
-    )
+    agg = trips.groupBy(F.window("pickup_time", "1 day").alias("w"), "Category").agg(F.count(F.lit(1)).alias("pickups"))
     return agg.select("Category", F.to_date(F.col("w.start")).alias("pickup_date"), "pickups")
 
 
