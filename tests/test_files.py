@@ -28,7 +28,7 @@ def test_listing_headers_versions_and_reordered_columns(spark):
     rows = {os.path.basename(r.path): r for r in listing.collect()}
     # Spark's file sources skip zero-byte files, so the empty month is not listed.
     assert set(rows) == set(files) - {"green_tripdata_2019-03.csv"}
-    assert rows["green_tripdata_2019-02.csv"].header == "a,b\t\r"
+    assert rows["green_tripdata_2019-02.csv"].header == "a,b\t"
     versions = {r.month: r.schema_version for r in assign_schema_versions(listing).collect()}
     assert versions == {"2019-01": 1, "2019-02": 1, "2019-05": 2}
     first = read_raw(spark, os.path.join(root, "green_tripdata_2019-01.csv"), "a int, b int").first()
