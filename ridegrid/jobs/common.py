@@ -43,7 +43,15 @@ class TripSources:
 
     @cached_property
     def zones_broadcastable(self) -> bool:
-        """Whether the distinct zone rows are few enough to ship to every task (checked once)."""
+        """Whether the distinct zone rows are few enough to ship to every task (checked once).
+
+        An id on k shapes yields at most k*k zone rows, so n shapes bound the zone rows by n*n;
+        the shape count comes from file metadata. Only when that bound is too loose are the
+        zone rows themselves counted.
+        """
+        shapes = self.zone_shapes.count()
+        if shapes * shapes <= DEFAULT_BROADCAST_ROWS:
+            return True
         return zone_points(self.zone_table).count() <= DEFAULT_BROADCAST_ROWS
 
     def _curate(self, sources, **kw) -> DataFrame:
