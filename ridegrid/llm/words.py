@@ -67,13 +67,17 @@ class Words:
         """First word of each document, and the number of words at the end."""
         return np.searchsorted(self.doc, np.arange(self.n_docs + 1))
 
+    def hash_spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words first to end - 1, for each pair."""
+        return _run_hashes(self.hashes, first, end, _WORD_BASE)
+
     def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``n`` consecutive words within one document."""
         last = len(self.doc) - n + 1
         if last <= 0:
             return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
         at = np.flatnonzero(self.doc[:last] == self.doc[n - 1 :])
-        return at, _run_hashes(self.hashes, at, at + n, _WORD_BASE)
+        return at, self.hash_spans(at, at + n)
 
 
 def words_of(texts: pa.Array, lower: bool = False) -> Words:
