@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.llm import language, packing, quality
+from ridegrid.llm.neardups import near_duplicates
 from ridegrid.llm.repeats import remove_repeats
 from ridegrid.llm.tables import read_columns
 
@@ -21,3 +25,47 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("_n_removed").alias("n_removed"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by at least 85 %."""
+    documents = read_columns(spark, source_dir, "documents", "doc_id", "text")
+    groups = near_duplicates(documents, shingle=3, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def _remainder(divisor: int):
+    """A fixed, even split of the documents by their id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is good, learned from four fifths of the labels."""
+    documents = read_columns(spark, source_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, source_dir, "labels", "doc_id", "quality")
+    network = quality.fit(documents, labels, _remainder(5) != 0)
+    return quality.score(documents, network).select(
+        "doc_id",
+        (_remainder(5) == 0).alias("held_out"),
+        F.col("_quality").alias("score"),
+        (F.col("_quality") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def identify_languages(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The most probable language of each document, learned from three quarters of them."""
+    documents = read_columns(spark, source_dir, "documents", "doc_id", "text", "lang")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language.fit(documents.where(_remainder(4) != 2), vocabulary)
+    return language.identify(documents.select("doc_id", "text"), model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), F.col("_lang").alias("lang_pred"), F.col("_score").alias("score")
+    )
+
+
+def pack_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 4096 tokens."""
+    documents = read_columns(spark, source_dir, "documents", "doc_id", "text")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(documents, vocabulary, end_id=2)
+    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
