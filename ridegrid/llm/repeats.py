@@ -3,13 +3,14 @@
 A passage is a run of ``window`` consecutive words. Every word covered by such a run is removed
 when the same run also starts in a document with a smaller id. The work is linear in the text:
 
+0. Later copies of a whole text lose everything; only the first copy goes on.
 1. Each document gives a sparse set of short phrases, chosen so that equal runs always give the
    same phrase (the smallest phrase hash within the run).
 2. Phrases of a single document cannot belong to a shared run and are dropped. The others are
    confirmed as recurring, and each document is told which of them it holds.
 3. Documents stream through Aho-Corasick automata in shards: an automaton holds the recurring
-   phrases of one batch of documents, and finds every place where one occurs. Only runs around
-   those places are compared across documents, by a 64-bit hash.
+   phrases of one batch of documents, and finds every place where one occurs. Only runs chosen
+   by those places are compared across documents, by a 64-bit hash.
 4. Each document drops the runs whose first holder has a smaller id.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.tables import written
 from ridegrid.llm.words import slices, words_of
+from ridegrid.operators.sizing import broadcast_if_small
 
 WINDOW = 50
 PHRASE = 8
@@ -74,31 +76,33 @@ def _windows(id_column: str, text_column: str, window: int, phrase: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pc.is_valid(batch.column("_phrases")))
+            batch = batch.filter(pc.and_not(pc.is_valid(batch.column("_phrases")), pc.is_valid(batch.column("_copy"))))
             for part in slices(batch, text_column):
                 automaton = ahocorasick.Automaton()
                 for text in set(part.column("_phrases").flatten().to_pylist()):
                     automaton.add_word(f" {text} ", len(text) + 1)
                 automaton.make_automaton()
                 words = words_of(part.column(text_column))
-                at, hashes = words.runs(window)
-                wanted = np.zeros(len(words.doc) + 1, dtype=np.int64)
+                places = []
                 for first, text in zip(words.bounds(), part.column(text_column).cast(pa.binary()).to_pylist()):
                     own = [w.decode("utf-8", "replace") for w in (text or b"").split()]
                     blanks = np.cumsum([0, *(len(w) + 1 for w in own)])
                     found = np.fromiter((end - size for end, size in automaton.iter(f" {' '.join(own)} ")), dtype=np.int64)
-                    places = first + np.searchsorted(blanks, found)
-                    # Runs that start up to window - phrase words earlier hold the phrase.
-                    np.add.at(wanted, np.maximum(places - (window - phrase), first), 1)
-                    np.add.at(wanted, places + 1, -1)
-                near = np.cumsum(wanted)[at] > 0
+                    places.append(first + np.searchsorted(blanks, found))
+                # A run that other documents share has a recurring phrase as its chosen one.
+                at, hashes = words.runs(phrase)
+                recurring = hashes[np.searchsorted(at, np.concatenate(places))]
+                least = _sliding_min(hashes, window - phrase + 1) if len(at) > window - phrase else hashes[:0]
+                starts, hashes = words.runs(window)
+                near = np.isin(least[np.searchsorted(at, starts)], recurring)
+                at = starts
                 ids = part.column(id_column).take(pa.array(words.doc[at[near]]))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(hashes[near].view(np.int64))], ["id", "window"])
 
     return run
 
 
-def _removed(text_column: str, window: int):
+def _removed(text_column: str, window: int, keep_blanks: bool):
     """Task function: replace the text by its kept words and count words before and after."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,32 +129,50 @@ def _removed(text_column: str, window: int):
                         own = gone[bounds[i] : bounds[i + 1]]
                         removed[row] = own.sum()
                         held[row] = [w for w, out in zip(held[row], own) if not out]
+                for row in np.flatnonzero(pc.is_valid(part.column("_copy")).to_numpy(zero_copy_only=False)):
+                    if len(held[row]) >= window:
+                        removed[row], held[row] = len(held[row]), []
                 counts = np.array([len(h) for h in held], dtype=np.int64) + removed
-                kept = pa.array([b" ".join(h) for h in held], pa.binary()).cast(pa.string())
+                kept = [t if keep_blanks and not cut else b" ".join(h) for t, h, cut in zip(texts, held, removed)]
+                kept = pa.array(kept, pa.binary()).cast(pa.string())
                 at = part.schema.get_field_index(text_column)
-                columns = [kept if i == at else part.column(i) for i in range(part.num_columns - 1)]
-                names = part.schema.names[:-1]
+                columns = [kept if i == at else part.column(i) for i in range(part.num_columns - 2)]
+                names = part.schema.names[:-2]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(counts), pa.array(removed)], [*names, "_n_words", "_n_removed"])
 
     return run
 
 
+def _later_copies(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Ids of the documents whose whole text has a smaller id as well, as ``_copy``."""
+    digests = [F.xxhash64(text_column).alias("a"), F.xxhash64(F.lit(1), text_column).alias("b")]
+    texts = documents.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("_copy"), *digests)
+    firsts = texts.groupBy("a", "b").agg(F.min("_copy").alias("first"), F.max("_copy").alias("last")).where("first < last")
+    return written(texts.join(firsts, ["a", "b"]).where("_copy > first").select("_copy").distinct(), "later-copies")
+
+
 def remove_repeats(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, phrase: int = PHRASE
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    window: int = WINDOW,
+    phrase: int = PHRASE,
+    keep_blanks: bool = False,
 ) -> DataFrame:
     """All rows and columns of ``documents``, with ``text`` cut down to its kept words.
 
     Words are runs of bytes other than blanks and the control characters 9 to 13; the kept ones
-    are joined by one blank. Two columns are added: ``_n_words`` and ``_n_removed``.
+    are joined by one blank; with ``keep_blanks``, texts that lose nothing stay as they are. Two columns are added: ``_n_words`` and ``_n_removed``.
 
     Defined cases: a null or empty text has no words and becomes empty; texts shorter than the
     window stay whole; runs repeated only within one document stay; a row without an id neither
     loses words nor counts as a holder; rows that share an id never remove each other's words.
     Any other columns are carried along.
     """
-    named = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = dict(documents.dtypes)[id_column]
-    chosen = named.where(F.col("id").isNotNull()).mapInArrow(_phrases(window, phrase), f"key bigint, id {id_type}, phrase string")
+    id_type, schema = dict(documents.dtypes)[id_column], ", ".join(f"`{name}` {kind}" for name, kind in documents.dtypes)
+    documents = documents.join(broadcast_if_small(_later_copies(documents, id_column, text_column)), F.col(id_column) == F.col("_copy"), "left")
+    named = documents.where(F.col(id_column).isNotNull() & F.col("_copy").isNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    chosen = named.mapInArrow(_phrases(window, phrase), f"key bigint, id {id_type}, phrase string")
     chosen = written(chosen, "phrases")
     recurring = (
         chosen.groupBy("key")
@@ -168,5 +190,4 @@ def remove_repeats(
     windows = written(windows, "windows")
     first = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
     repeated = windows.join(first, "window").where("id > least").groupBy("id").agg(F.collect_set("window").alias("_windows"))
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in documents.dtypes)
-    return beside(repeated).mapInArrow(_removed(text_column, window), f"{schema}, _n_words bigint, _n_removed bigint")
+    return beside(repeated).mapInArrow(_removed(text_column, window, keep_blanks), f"{schema}, _n_words bigint, _n_removed bigint")
