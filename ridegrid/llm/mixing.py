@@ -85,7 +85,8 @@ def mix_sources(
     at most ``epochs`` times.
 
     Defined cases: null level values form branches of their own; rows without tokens cost nothing
-    and are kept if their place in the order is reached; rows that share an id stand together. All
+    and are kept if their place in the order is reached, and a leaf without any tokens is kept
+    whole; rows that share an id stand together. All
     columns are carried along.
     """
     leaf = _path([F.col(level).alias(f"level_{i}") for i, level in enumerate(levels)])
@@ -97,8 +98,10 @@ def mix_sources(
     by_name = {name: (weights or {}).get(level, {}) for name, level in zip(names, levels)}
     budgets = leaf_budgets(leaves, names, total * share, by_name, damping, epochs)
     # Half a token of tolerance: sums of doubles may miss a whole pass by a fraction.
-    passes = F.least(F.floor((F.col("budget") + 0.5) / F.greatest("held", F.lit(1))), F.lit(epochs)).cast("int")
-    budgets = budgets.withColumn("passes", passes).withColumn("part", F.col("budget") + 0.5 - F.col("passes") * F.col("held"))
+    whole = F.least(F.floor((F.col("budget") + 0.5) / F.col("held")), F.lit(epochs))
+    passes = F.when(F.col("held") > 0, whole).otherwise(1).cast("int")
+    part = F.when(F.col("passes") < epochs, F.col("budget") - F.col("passes") * F.col("held")).otherwise(0)
+    budgets = budgets.withColumn("passes", passes).withColumn("part", part)
     budgets = written(budgets.select("node", "passes", "part"), "leaf-budgets")
 
     # The last, partial pass ends at the place in its order where the budget is used up, to the
@@ -106,7 +109,7 @@ def mix_sources(
     ordered = sizes.join(broadcast_if_small(budgets), "node").withColumn("place", F.xxhash64(F.lit(seed), "passes", "id"))
     ordered = ordered.withColumn("cell", F.shiftright("place", 64 - CELL_BITS))
     ordered = running_total(ordered, ["node"], "cell", ["place"], "tokens", "before")
-    ends = ordered.where(F.col("before") + F.col("tokens") / 2 <= F.col("part")).groupBy("node").agg(F.max("place").alias("end"))
+    ends = ordered.where(F.col("before") + F.col("tokens") / 2 < F.col("part")).groupBy("node").agg(F.max("place").alias("end"))
     chosen = written(budgets.join(ends, "node", "left").select(F.col("node").alias("_node"), F.col("passes").alias("_passes"), F.col("end").alias("_end")), "passes")
 
     rows = documents.withColumn("_node", leaf).join(broadcast_if_small(chosen), "_node")
