@@ -141,3 +141,18 @@ def with_lat_lon(df, x: str, y: str, proj: LambertConic = NY_LONG_ISLAND, keep:
         _lat(F.col("_chi"), proj).alias("latitude"),
         _lon(F.col("_dx"), F.col("_dy"), proj).alias("longitude"),
     )
+
+
+def projected(longitude: Column, latitude: Column, proj: LambertConic = NY_LONG_ISLAND) -> tuple[Column, Column]:
+    """Degrees -> projected (x, y) in the projection's unit, the inverse of :func:`lat_lon`."""
+    n, big_f, rho0 = proj.constants
+    e = math.sqrt(proj.e2)
+    phi = F.radians(latitude)
+    slant = F.lit(e) * F.sin(phi)
+    t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - slant) / (1 + slant), F.lit(e / 2))
+    # At the pole rounding may give a tiny negative number, which has no real power.
+    rho = F.lit(proj.semi_major_m * big_f) * F.pow(F.greatest(t, F.lit(0.0)), F.lit(n))
+    theta = F.lit(n) * (F.radians(longitude) - F.lit(math.radians(proj.lon0)))
+    x = rho * F.sin(theta) + F.lit(proj.false_easting_m)
+    y = F.lit(rho0) - rho * F.cos(theta) + F.lit(proj.false_northing_m)
+    return x / F.lit(proj.unit_m), y / F.lit(proj.unit_m)

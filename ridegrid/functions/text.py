@@ -32,4 +32,4 @@ def strip_header(header: Column | str) -> Column:
     ``trim`` alone removes only spaces, so a regular expression covers the other characters.
     """
     c = F.col(header) if isinstance(header, str) else header
-    return F.regexp_replace(c, r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$", "")
+    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")

@@ -14,7 +14,9 @@ def parse_trip_time(text: Column | str) -> Column:
     NULL, empty text, surrounding spaces, unpadded fields, a ``T`` separator and fractions all
     give NULL instead of an error, so a bad value never fails a job and its row is kept.
     """
-    return F.try_to_timestamp(F.col(text) if isinstance(text, str) else text, F.lit(TRIP_TIME_PATTERN))
+    c = F.col(text) if isinstance(text, str) else text
+    # The pattern alone would also take years with a sign and more digits.
+    return F.when(F.length(c) == len(TRIP_TIME_PATTERN), F.try_to_timestamp(c, F.lit(TRIP_TIME_PATTERN)))
 
 
 def year_start(year: int) -> Column:

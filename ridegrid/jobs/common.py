@@ -12,13 +12,15 @@ from ridegrid.plans import curate as curate_plan
 from ridegrid.plans.merge import merge_pickups, tagged_trips
 from ridegrid.plans.zones import build_zone_table
 from ridegrid.session import prepare
-from ridegrid.sources.tables import FEED_FILES, ZONE_SHAPES, read_table
+from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, FEED_FILES, ZONE_SHAPES, has_table, read_table
 
 
 class TripSources:
     """Lazily built frames over the tables in ``root``.
 
-    Nothing is computed here: every property is a logical plan that Spark optimises together
+    A root with ready-made curated tables (see ``jobs.curation.save_curated``) serves them as they
+    are, so reports over it neither read nor de-duplicate raw trips. Nothing is computed here:
+    every property is a logical plan that Spark optimises together
     with whatever the calling job does with it.
     """
 
@@ -54,21 +56,23 @@ class TripSources:
             return True
         return zone_points(self.zone_table).count() <= DEFAULT_BROADCAST_ROWS
 
-    def _curate(self, sources, **kw) -> DataFrame:
-        tables = [(self.table(name), layout) for name, layout in sources]
+    def _curated(self, name: str, sources, **kw) -> DataFrame:
+        if has_table(self.spark, self.root, name):
+            return self.table(name)
+        tables = [(self.table(table), layout) for table, layout in sources]
         return curate_plan.curate(tables, self.zone_table, broadcast_zones=self.zones_broadcastable, **kw)
 
     @cached_property
     def curated_fhv(self) -> DataFrame:
-        return self._curate(curate_plan.FHV_SOURCES, with_distance=False)
+        return self._curated(CURATED_FHV, curate_plan.FHV_SOURCES, with_distance=False)
 
     @cached_property
     def curated_green(self) -> DataFrame:
-        return self._curate(curate_plan.GREEN_SOURCES)
+        return self._curated(CURATED_GREEN, curate_plan.GREEN_SOURCES)
 
     @cached_property
     def curated_yellow(self) -> DataFrame:
-        return self._curate(curate_plan.YELLOW_SOURCES)
+        return self._curated(CURATED_YELLOW, curate_plan.YELLOW_SOURCES)
 
     @cached_property
     def trips(self) -> DataFrame:

@@ -81,24 +81,39 @@ YELLOW_ZONE_IDS = RawLayout(
 )
 
 
-def _typed(name: str | None, spark_type: str) -> Column:
-    if name is None:
-        return F.lit(None).cast(spark_type)
-    return F.col(name).cast(spark_type)
+def layout_of(category: str, kind: str) -> RawLayout:
+    """The layout of one category's files from its kind, as :func:`classify_layout` names it."""
+    prefix = {"Green": "lpep_", "Yellow": "tpep_"}.get(category, "")
+    if kind == "pickup_only":
+        return FHV_PICKUP_ONLY
+    ids = ("pulocationid", "dolocationid") if kind == "zone_ids" else (None, None)
+    coordinates = COORDINATE_COLUMNS if kind == "coordinates" else None
+    distance = "trip_distance" if prefix else None
+    return RawLayout(f"{category} {kind}", f"{prefix}pickup_datetime", f"{prefix}dropoff_datetime", *ids, coordinates, distance)
+
+
+def conform(df: DataFrame, layout: RawLayout, *keep: str) -> DataFrame:
+    """Select, parse and rename one raw layout into :data:`TRIP_COLUMNS`, then the columns in ``keep``.
+
+    Fields that the layout or the rows lack are NULL, and so are values that are not of a
+    field's type.
+    """
+    present = {c.lower() for c in df.columns}
 
+    def typed(name: str | None, spark_type: str) -> Column:
+        if name is None or name not in present:
+            return F.lit(None).cast(spark_type)
+        return parse_trip_time(name) if spark_type == "timestamp" else F.col(name).try_cast(spark_type)
 
-def conform(df: DataFrame, layout: RawLayout) -> DataFrame:
-    """Select, parse and rename one raw layout into :data:`TRIP_COLUMNS`; absent fields are NULL."""
     coords = layout.coordinates or (None, None, None, None)
     return df.select(
-        parse_trip_time(layout.pickup).alias("pickup_datetime"),
-        (parse_trip_time(layout.dropoff) if layout.dropoff else F.lit(None).cast("timestamp")).alias(
-            "dropoff_datetime"
-        ),
-        _typed(layout.pickup_id, "bigint").alias("pulocationid"),
-        _typed(layout.dropoff_id, "bigint").alias("dolocationid"),
-        *[_typed(src, "double").alias(dst) for src, dst in zip(coords, COORDINATE_COLUMNS)],
-        _typed(layout.distance, "double").alias("trip_distance"),
+        typed(layout.pickup, "timestamp").alias("pickup_datetime"),
+        typed(layout.dropoff, "timestamp").alias("dropoff_datetime"),
+        typed(layout.pickup_id, "bigint").alias("pulocationid"),
+        typed(layout.dropoff_id, "bigint").alias("dolocationid"),
+        *[typed(src, "double").alias(dst) for src, dst in zip(coords, COORDINATE_COLUMNS)],
+        typed(layout.distance, "double").alias("trip_distance"),
+        *keep,
     )
 
 

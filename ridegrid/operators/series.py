@@ -12,10 +12,24 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Buckets generated from one array: a week of 10-minute buckets.
+_STRETCH = 1008
+
+
+def every_bucket(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """``df`` with one row for each bucket from ``first`` to ``last``, numbered in ``name``.
+
+    Long stretches are cut first, so no row ever holds all buckets of a gap of many years.
+    """
+    stretches = df.withColumns({"_last": last, "_from": F.explode(F.sequence(first, last, F.lit(_STRETCH)))})
+    end = F.least(F.col("_from") + (_STRETCH - 1), F.col("_last"))
+    return stretches.withColumn(name, F.explode(F.sequence("_from", end))).drop("_from", "_last")
+
+
 def trailing_mean(series: DataFrame, key: str, value: str, k: int = 6) -> DataFrame:
     """Mean of ``value`` over the ``k`` buckets before each bucket, absent ones counting 0.
 
@@ -79,7 +93,7 @@ def ewma_forecast(series: DataFrame, key: str, value: str, alpha: float = 0.3, k
     schema = f"key {key_type}, b bigint, s double, next_b bigint, next_x bigint"
     levels = events.groupBy("key").applyInPandas(_smooth_events(alpha), schema=schema)
     t = F.col("t")
-    expanded = levels.select("key", "b", "s", "next_b", "next_x", F.explode(F.sequence(F.col("b") + 1, F.col("next_b"))).alias("t"))
+    expanded = every_bucket(levels, F.col("b") + 1, F.col("next_b"), "t")
     return expanded.select(
         F.col("key").alias(key),
         t.alias("b"),
@@ -88,6 +102,25 @@ def ewma_forecast(series: DataFrame, key: str, value: str, alpha: float = 0.3, k
     )
 
 
+def ewma_at(series: DataFrame, targets: DataFrame, key: str, value: str, alpha: float = 0.3) -> DataFrame:
+    """``targets`` (``key, b, ...``) with ``ewma``, the forecast of :func:`ewma_forecast` for that bucket.
+
+    Targets outside the range that has a forecast drop out. No empty bucket is generated: each
+    target takes the level of the last event before it and lets it decay.
+    """
+    events = series.select(F.col(key).alias("key"), "b", F.col(value).cast("double").alias("x"))
+    schema = "key bigint, b bigint, s double, next_b bigint, next_x bigint"
+    levels = events.groupBy("key").applyInPandas(_smooth_events(alpha), schema=schema)
+    # The forecast of bucket b uses events up to b - 1, so an event stands just before bucket b + 1.
+    known = levels.select(F.col("key").alias(key), (F.col("b") + 1).alias("b"), F.struct("b", "s", "next_b").alias("_event"))
+    rows = targets.withColumn("_event", F.lit(None)).unionByName(known, allowMissingColumns=True)
+    last = Window.partitionBy(key).orderBy("b", F.col("_event").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_target", F.col("_event").isNull()).withColumn("_event", F.last("_event", ignorenulls=True).over(last))
+    decay = F.pow(F.lit(1.0 - alpha), (F.col("b") - F.col("_event.b") - 1).cast("double"))
+    rows = rows.where(F.col("_target") & (F.col("b") <= F.col("_event.next_b")))
+    return rows.select(*targets.columns, (F.col("_event.s") * decay).alias("ewma"))
+
+
 def lag_features(series: DataFrame, key: str, value: str, lags: Sequence[int], candidate_lags: Sequence[int]) -> DataFrame:
     """Values of ``value`` at the given bucket lags, for buckets that a candidate lag reaches.
 

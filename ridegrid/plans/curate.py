@@ -64,6 +64,11 @@ def curate(
     on the zone table; ``None`` checks it here.
     """
     trips = union_distinct(*[conform(df, layout) for df, layout in sources])
+    return with_zones(trips, zone_table, with_distance, broadcast_zones)
+
+
+def with_zones(trips: DataFrame, zone_table: DataFrame, with_distance: bool = True, broadcast_zones: bool | None = None, *keep: str) -> DataFrame:
+    """Conformed trips with zone values at both ends: the curated columns, then those in ``keep``."""
     raw = {c: f"_raw_{c}" for c in COORDINATE_COLUMNS}
     trips = trips.withColumnsRenamed(raw)
     enriched = enrich_trip_ends(trips, zone_points(zone_table), broadcast=broadcast_zones)
@@ -74,7 +79,7 @@ def curate(
             out.append(F.coalesce(F.col(raw[c]), F.col(c)).alias(c))
         elif c != "trip_distance" or with_distance:
             out.append(F.col(c))
-    return enriched.select(*out)
+    return enriched.select(*out, *keep)
 
 
 def curate_fhv(base_trips: DataFrame, zone_trips: DataFrame, zone_table: DataFrame) -> DataFrame:

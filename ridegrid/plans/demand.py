@@ -238,15 +238,15 @@ GROUP BY a.pickup_zone, a.pickup_date, a.pickups"""
 def demand_month_over_month(pickups: DataFrame) -> DataFrame:
     """Monthly pickups per Category with the previous calendar month's count and change.
 
-    The previous month is found by an equi-join on a month number shifted by one, so a month
-    without pickups counts 0 instead of being skipped over as a row-based lag would do.
+    The window reaches back by month number, so a month without pickups counts 0 instead of
+    being skipped over as a row-based lag would do.
     """
     month_no = (F.year("pickup_datetime") * 12 + F.month("pickup_datetime") - 1).alias("month_no")
-    monthly = pickups.groupBy("Category", month_no).agg(_rows().alias("pickups"))
-    prev = monthly.select("Category", (F.col("month_no") + 1).alias("month_no"), F.col("pickups").alias("_prev"))
-    first = Window.partitionBy("Category")
-    joined = monthly.join(prev, ["Category", "month_no"], "left").withColumn(
-        "_first", F.min("month_no").over(first)
+    by_month = Window.partitionBy("Category").orderBy("month_no")
+    joined = pickups.groupBy("Category", month_no).agg(_rows().alias("pickups")).select(
+        "*",
+        F.sum("pickups").over(by_month.rangeBetween(-1, -1)).alias("_prev"),
+        F.min("month_no").over(by_month.rangeBetween(Window.unboundedPreceding, 0)).alias("_first"),
     )
     prev_pickups = F.when(F.col("month_no") == F.col("_first"), F.lit(None).cast("bigint")).otherwise(
         F.coalesce(F.col("_prev"), F.lit(0).cast("bigint"))

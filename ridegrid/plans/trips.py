@@ -15,8 +15,8 @@ from ridegrid.settings import FIRST_YEAR, LAST_YEAR, MAX_SPEED_MPH, MIN_TRIP_SEC
 
 TAGGED_COLUMNS = ("Category", *CURATED_COLUMNS)
 
-# Accuracy of the approximate percentiles: rank error at most 1/10000 of the group's rows.
-PERCENTILE_ACCURACY = 10000
+# Accuracy of the approximate percentiles: rank error at most 1/1000 of the group's rows.
+PERCENTILE_ACCURACY = 1000
 
 
 def _rows():
@@ -210,9 +210,12 @@ def approx_distinct_od_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def trip_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A Bernoulli sample of clean trips: each row kept independently with ``fraction``.
+    """A Bernoulli sample of clean trips: each row kept with probability ``fraction``.
 
-    Every stratum (Category and pickup year) is therefore sampled at the same rate, without
-    first listing the strata; the same seed over the same input gives the same sample.
+    A hash of the seed and the whole row decides, so a seed gives the same sample whatever the
+    order and partitioning of the rows, and every stratum is sampled at the same rate.
     """
-    return clean_trips(trips).where(F.rand(seed) < F.lit(fraction))
+    parts = 1 << 30
+    # Text forms keep NULLs apart from each other's neighbours in the hash.
+    row = F.to_json(F.struct(*TAGGED_COLUMNS))
+    return clean_trips(trips).where(F.pmod(F.xxhash64(F.lit(seed), row), F.lit(parts)) < int(fraction * parts))

@@ -9,8 +9,11 @@ def register_parquet_table(spark: SparkSession, database: str, name: str, path:
     """Register the Parquet folder or file at ``path`` as ``database.name``, inferring its schema.
 
     The table is external: dropping it later leaves the data in place. Registering again
-    replaces the definition, so a rerun points the name at the newest location.
+    replaces the definition, so a rerun points the name at the newest location. A managed table
+    of that name holds data of its own and is never replaced.
     """
+    if spark.catalog.tableExists(f"{database}.{name}") and spark.catalog.getTable(f"{database}.{name}").tableType == "MANAGED":
+        raise ValueError(f"{database}.{name} is a managed table and is not replaced")
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The six raw trip tables, one per raw layout.
@@ -15,6 +17,11 @@ RAW_TRIP_TABLES = (
     "fhv_base_trips",
 )
 ZONE_SHAPES = "zone_shapes"
+ZONE_ARCHIVES = "zone_archives"
+# The curated tables, where a folder holds them ready-made.
+CURATED_FHV, CURATED_GREEN, CURATED_YELLOW = "curated_fhv", "curated_green", "curated_yellow"
+# Validated tables keep their bad rows in a partition of this name, which batch reads leave out.
+QUARANTINED = "quarantined"
 FEED_FILES = "feed_files"
 
 
@@ -23,8 +30,18 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one named table."""
-    return spark.read.parquet(table_path(root, name))
+    """Batch read of one named table, without its quarantined rows."""
+    df = spark.read.parquet(table_path(root, name))
+    return df.where(~F.col(QUARANTINED).cast("boolean")).drop(QUARANTINED, "reason") if QUARANTINED in df.columns else df
+
+
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``root`` holds the named table, completely written."""
+    try:
+        read_table(spark, root, name)
+    except AnalysisException:
+        return False
+    return True
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,6 +59,3 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType |
     return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a curated (or merged) Parquet table written by this package."""
-    return spark.read.parquet(path)
