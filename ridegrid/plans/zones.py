@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridegrid.functions.geo import NY_LONG_ISLAND, LambertConic, bbox_centre, with_lat_lon
+from ridegrid.functions.geo import NY_LONG_ISLAND, LambertConic, bbox_centre, projected, with_lat_lon
 from ridegrid.operators.sizing import broadcast_if_small
 
 ZONE_TABLE_COLUMNS = ("objectid", "shape_leng", "shape_area", "zone", "locationid", "borough", "latitude", "longitude")
 
 
-def zone_centres(shapes: DataFrame, proj: LambertConic = NY_LONG_ISLAND) -> DataFrame:
+def zone_centres(shapes: DataFrame, proj: LambertConic = NY_LONG_ISLAND, within: tuple[str, ...] = ()) -> DataFrame:
     """One (locationid, latitude, longitude) per shape, from its bounding-box midpoint."""
     x, y = bbox_centre()
-    centres = shapes.select("locationid", x.alias("_x"), y.alias("_y"))
-    return with_lat_lon(centres, "_x", "_y", proj, keep=("locationid",))
+    centres = shapes.select(*within, "locationid", x.alias("_x"), y.alias("_y"))
+    return with_lat_lon(centres, "_x", "_y", proj, keep=(*within, "locationid"))
 
 
-def build_zone_table(shapes: DataFrame, proj: LambertConic = NY_LONG_ISLAND, unique_ids: bool = False) -> DataFrame:
+def build_zone_table(
+    shapes: DataFrame, proj: LambertConic = NY_LONG_ISLAND, unique_ids: bool = False, within: tuple[str, ...] = ()
+) -> DataFrame:
     """Every shape's attributes joined to the centre of every shape with the same location id.
 
     An id on k shapes therefore gives k*k rows, as a plain equi-join of attributes to centres
     does; ``unique_ids=True`` keeps one row per id instead (see :func:`unique_zone_lookup`).
-    Names are kept exactly as stored.
+    Names are kept exactly as stored. ``within`` names columns that tell separate maps apart,
+    where ids mean something only within their own map.
     """
-    attributes = shapes.select("objectid", "shape_leng", "shape_area", "zone", "locationid", "borough")
-    centres = broadcast_if_small(zone_centres(shapes, proj))
-    table = attributes.join(centres, "locationid", "left").select(*ZONE_TABLE_COLUMNS)
+    attributes = shapes.select(*within, "objectid", "shape_leng", "shape_area", "zone", "locationid", "borough")
+    centres = broadcast_if_small(zone_centres(shapes, proj, within))
+    table = attributes.join(centres, [*within, "locationid"], "left").select(*within, *ZONE_TABLE_COLUMNS)
     if unique_ids:
         return unique_zone_lookup(table)
     return table
@@ -53,3 +56,38 @@ def zone_id_conflicts(shapes: DataFrame) -> DataFrame:
         .where(F.col("shapes") >= 2)
         .select("locationid", "shapes", "zone_names", (F.col("shapes") * F.col("shapes")).alias("zone_rows"))
     )
+
+
+def locate_points(trips: DataFrame, shapes: DataFrame, role: str, proj: LambertConic = NY_LONG_ISLAND, cells: int = 64) -> DataFrame:
+    """Fill one trip end's location id, zone and borough from its recorded coordinates.
+
+    The zone is the shape whose box holds the point; of several, the one with the nearest box
+    centre, then the lowest ``objectid``. A point in no box or without valid degrees gets NULLs.
+
+    Boxes are listed once for each cell of a square grid that they touch, so a point looks up one
+    cell and compares the few boxes there; trips are neither shuffled nor multiplied.
+    """
+    extent = shapes.agg(F.max(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))).alias("widest")).first()
+    size = max(float(extent["widest"] or 0), 1.0) * 4 / cells
+
+    def cell(name: str) -> Column:
+        return F.floor(F.col(name) / size)
+
+    x, y = bbox_centre()
+    zone = F.struct("xmin", "ymin", "xmax", "ymax", x.alias("x"), y.alias("y"), "objectid", "locationid", "zone", "borough")
+    columns = F.explode(F.sequence(cell("xmin"), cell("xmax"))).alias("_cx")
+    grid = shapes.select(zone.alias("_zone"), columns).select("_zone", "_cx", F.explode(F.sequence(F.floor(F.col("_zone.ymin") / size), F.floor(F.col("_zone.ymax") / size))).alias("_cy"))
+    grid = broadcast_if_small(grid.groupBy("_cx", "_cy").agg(F.collect_list("_zone").alias("_zones")))
+
+    longitude, latitude = F.col(f"{role}_longitude"), F.col(f"{role}_latitude")
+    valid = (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
+    px, py = projected(longitude, latitude, proj)
+    placed = trips.withColumns({"_px": F.when(valid, px), "_py": F.when(valid, py)})
+    placed = placed.withColumns({"_cx": cell("_px"), "_cy": cell("_py")}).join(grid, ["_cx", "_cy"], "left")
+    inside = F.filter("_zones", lambda z: F.col("_px").between(z["xmin"], z["xmax"]) & F.col("_py").between(z["ymin"], z["ymax"]))
+    ranked = F.transform(inside, lambda z: F.struct(F.hypot(F.col("_px") - z["x"], F.col("_py") - z["y"]), z["objectid"], z["locationid"], z["zone"], z["borough"]))
+    placed = placed.withColumn("_found", F.array_min(ranked))
+    key = {"pickup": "pulocationid", "dropoff": "dolocationid"}[role]
+    found = {key: "locationid", f"{role}_zone": "zone", f"{role}_borough": "borough"}
+    return placed.withColumns({name: F.col(f"_found.{field}") for name, field in found.items()}).select(*trips.columns)
+

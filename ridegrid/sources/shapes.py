@@ -1,23 +1,20 @@
 """Zipped zone shapefiles -> one row per shape with its attributes and bounding box.
 
-Archives are listed with Spark's ``binaryFile`` source and decoded in parallel with
-``mapInPandas``, one archive per row, so the work spreads over all tasks. Only the parts this
-package uses are decoded: each record's bounding box from the ``.shp`` file and the attribute
-fields from the ``.dbf`` table. Character fields lose their trailing padding, as the format
-stores no length; an all-blank field reads as NULL.
+Archives are decoded in parallel, one per row. Only the parts this package uses are read: each
+shape's bounding box from the ``.shp`` file and the attribute fields from the ``.dbf`` table.
 """
 
 from __future__ import annotations
 
 import io
-import sys
 import struct
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # The decoding functions run inside Python workers; ship them by value so that tasks do not
 # depend on this package being importable on every executor.
@@ -35,7 +32,7 @@ SHAPE_COLUMNS = (
     ("xmax", "double"),
     ("ymax", "double"),
 )
-SHAPE_SCHEMA = ", ".join(f"{n} {t}" for n, t in SHAPE_COLUMNS) + ", archive string"
+_SCHEMA = "path string, readable boolean, " + ", ".join(f"{n} {t}" for n, t in SHAPE_COLUMNS)
 
 
 def shp_boxes(data: bytes) -> list[tuple[float, float, float, float] | None]:
@@ -46,77 +43,68 @@ def shp_boxes(data: bytes) -> list[tuple[float, float, float, float] | None]:
         _, words = struct.unpack(">ii", data[pos : pos + 8])
         content = data[pos + 8 : pos + 8 + 2 * words]
         shape_type = struct.unpack("<i", content[:4])[0] if len(content) >= 4 else 0
-        if shape_type == 0 or len(content) < 36:
-            boxes.append(None)
-        else:
-            boxes.append(struct.unpack("<4d", content[4:36]))
+        boxes.append(None if shape_type == 0 or len(content) < 36 else struct.unpack("<4d", content[4:36]))
         pos += 8 + 2 * words
     return boxes
 
 
-def dbf_records(data: bytes, encoding: str = "utf-8") -> list[dict]:
-    """Records of a dBASE III table as dicts keyed by lower-cased field name."""
+def dbf_records(data: bytes, encoding: str = "utf-8") -> list[dict | None]:
+    """Records of a dBASE III table as dicts keyed by lower-cased field name; None if deleted.
+
+    Text loses the blanks around it, so a blank field is an empty string; a blank number is None.
+    """
     count, header_len, record_len = struct.unpack("<IHH", data[4:12])
     fields = []
     pos = 32
     while data[pos] != 0x0D:
         name = data[pos : pos + 11].split(b"\x00", 1)[0].decode("ascii").lower()
-        kind = chr(data[pos + 11])
-        length, decimals = data[pos + 16], data[pos + 17]
-        fields.append((name, kind, length, decimals))
+        fields.append((name, chr(data[pos + 11]), data[pos + 16]))
         pos += 32
     out = []
     for i in range(count):
-        rec = data[header_len + i * record_len : header_len + (i + 1) * record_len]
-        if rec[:1] == b"*":
-            continue
-        row, off = {}, 1
-        for name, kind, length, decimals in fields:
-            raw = rec[off : off + length]
-            off += length
-            text = raw.decode(encoding, errors="replace").rstrip(" \x00")
-            if kind in "NF":
-                text = text.strip()
-                if not text or text.startswith("*"):
-                    row[name] = None
-                elif decimals == 0 and "." not in text:
-                    row[name] = int(text)
-                else:
-                    row[name] = float(text)
+        record = data[header_len + i * record_len : header_len + (i + 1) * record_len]
+        row, offset = {}, 1
+        for name, kind, length in fields:
+            text = record[offset : offset + length].decode(encoding, errors="replace").strip(" \x00")
+            offset += length
+            if kind not in "NF":
+                row[name] = text
+            elif not text or text.startswith("*"):
+                row[name] = None
             else:
-                row[name] = text if text.strip() else None
-        out.append(row)
+                row[name] = int(text) if text.lstrip("+-").isdigit() else float(text)
+        out.append(None if record[:1] == b"*" else row)
     return out
 
 
-def decode_archive(content: bytes, archive: str) -> pd.DataFrame:
-    """All shapes of one zipped shapefile as a pandas frame with :data:`SHAPE_COLUMNS`."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = zf.namelist()
-        shp = next(n for n in names if n.lower().endswith(".shp"))
-        dbf = next(n for n in names if n.lower().endswith(".dbf"))
-        boxes = shp_boxes(zf.read(shp))
-        records = dbf_records(zf.read(dbf))
-    rows = []
-    for rec, box in zip(records, boxes):
-        xmin, ymin, xmax, ymax = box if box else (None, None, None, None)
-        rows.append({**{n: rec.get(n) for n, _ in SHAPE_COLUMNS[:6]}, "xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax, "archive": archive})
-    frame = pd.DataFrame(rows, columns=[n for n, _ in SHAPE_COLUMNS] + ["archive"])
-    for n, t in SHAPE_COLUMNS:
-        if t == "bigint":
-            frame[n] = frame[n].astype("Int64")
-        elif t == "double":
-            frame[n] = frame[n].astype("float64")
-    return frame
+def decode_archive(content: bytes) -> list[dict]:
+    """The shapes of one zipped shapefile, as dicts of :data:`SHAPE_COLUMNS`.
+
+    The nth record belongs to the nth shape; a deleted record drops out together with its shape.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        names = {name.lower().rpartition(".")[2]: name for name in archive.namelist()}
+        boxes = shp_boxes(archive.read(names["shp"]))
+        records = dbf_records(archive.read(names["dbf"]))
+    corners = ("xmin", "ymin", "xmax", "ymax")
+    return [{**record, **dict(zip(corners, box or (None,) * 4))} for record, box in zip(records, boxes) if record is not None]
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield decode_archive(bytes(content), path)
+            try:
+                rows = [{"readable": True, **row} for row in decode_archive(bytes(content))]
+            except (zipfile.BadZipFile, KeyError, IndexError, ValueError, struct.error, NotImplementedError, zipfile.zlib.error):
+                rows = [{"readable": False}]
+            frame = pd.DataFrame(rows, columns=["readable", *[n for n, _ in SHAPE_COLUMNS]])
+            kinds = {"bigint": "Int64", "double": "float64", "string": "object"}
+            yield frame.astype({n: kinds[t] for n, t in SHAPE_COLUMNS}).assign(path=path)
+
 
+def decode_archives(archives: DataFrame) -> DataFrame:
+    """One row per shape of every archive (``path``, ``content``), with ``path`` and ``readable``.
 
-def read_zone_shapes(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """Decode every zipped shapefile under ``path`` into one row per shape."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    return archives.select("path", "content").mapInPandas(_decode_batches, schema=SHAPE_SCHEMA)
+    An archive that cannot be read gives one row with ``readable`` false and no values.
+    """
+    return archives.select("path", "content").mapInPandas(_decode_batches, schema=_SCHEMA)
