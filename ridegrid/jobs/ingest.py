@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.text import file_feed, file_month
 from ridegrid.jobs.common import TripSources
+from ridegrid.operators.conform import conform, layout_of
+from ridegrid.operators.setops import union_all, union_distinct
 from ridegrid.operators.sizing import broadcast_if_small
 from ridegrid.plans import ingest, quality
+from ridegrid.plans.curate import with_zones
+from ridegrid.plans.merge import tagged_trips
 from ridegrid.session import fresh_dir
-from ridegrid.sources.tables import RAW_TRIP_TABLES
+from ridegrid.settings import CATEGORIES, FHV, GREEN, YELLOW
+from ridegrid.sources.files import in_feed_years
+from ridegrid.sources.sinks import write_curated
+from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, RAW_TRIP_TABLES, ZONE_SHAPES, table_path
+
+# Folder levels of landed rows.
+PLACE = ("feed", "schema_version", "file_month")
+# First and last year of each feed's files.
+FEED_YEARS = {feed: (int(first[:4]), int(last[:4])) for feed, (first, last) in ingest.FEED_RANGES.items()}
+CATEGORY_OF_FEED = {"fhv": FHV, "fhvhv": FHV, "green": GREEN, "yellow": YELLOW}
 
 
 def _manifest(src: TripSources) -> DataFrame:
@@ -58,40 +73,82 @@ def file_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.file_row_counts(src.feed_files, _manifest(src), tables)
 
 
-def stage_raw_trips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Land every raw row under ``<table>/feed=/schema_version=/file_month=`` folders.
+def _land(src: TripSources, manifest: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Land every raw row under ``<table>/feed=/schema_version=/file_month=``, repeats kept.
 
-    Each raw table keeps all its fields by name in a folder of its own. The write replaces
-    only the month partitions it lands, so a rerun replaces a month instead of doubling it.
-    Returns rows landed per table, feed, version and month, read back from the landed folders.
-    A file missing from the manifest lands with a NULL version and the month of its name.
+    The write replaces the month folders that it lands. When earlier files appear, versions are
+    numbered anew and a month moves to another version's folder; the folder it leaves is not read
+    any more, because only the places that the manifest names now count. A file missing from the
+    manifest lands with a NULL version and the month of its name.
     """
-    src = TripSources(spark, source_dir)
-    target = target or fresh_dir(spark, "staged")
-    manifest = broadcast_if_small(_manifest(src).select(F.col("path").alias("_path"), F.col("feed").alias("_feed"), "schema_version", F.col("month").alias("_month")))
-    summaries = []
+    places = manifest.select(F.col("path").alias("_path"), F.col("feed").alias("_feed"), "schema_version", F.col("month").alias("_month"))
+    places = broadcast_if_small(places)
+    current = broadcast_if_small(manifest.select("feed", "schema_version", F.col("month").alias("file_month")).distinct())
+    landed = {}
     for name in RAW_TRIP_TABLES:
         raw = src.table(name)
-        placed = raw.join(manifest, raw["src_file"] == manifest["_path"], "left").select(
+        placed = raw.join(places, raw["src_file"] == places["_path"], "left").select(
             *[raw[c] for c in raw.columns],
             F.coalesce(F.col("_feed"), file_feed("src_file")).alias("feed"),
             F.col("schema_version"),
             F.coalesce(F.col("_month"), file_month("src_file")).alias("file_month"),
         )
         (
-            placed.hint("rebalance", "feed", "schema_version", "file_month")
-            .write.partitionBy("feed", "schema_version", "file_month")
+            placed.repartition(*PLACE)
+            .write.partitionBy(*PLACE)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(f"{target}/{name}")
         )
-        landed = spark.read.schema(placed.schema).parquet(f"{target}/{name}")
-        summaries.append(
-            landed.groupBy(F.lit(name).alias("raw_table"), "feed", F.col("schema_version").cast("int").alias("schema_version"), "file_month").agg(
-                F.count(F.lit(1)).alias("rows")
-            )
-        )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        rows = src.spark.read.schema(placed.schema).parquet(f"{target}/{name}")
+        known = rows.join(current, list(PLACE), "left_semi")
+        # Months without a version are those of files that the manifest does not list.
+        unknown = rows.where("schema_version is null").join(current, ["feed", "file_month"], "left_anti").select(*rows.columns)
+        landed[name] = known.select(*rows.columns).unionByName(unknown)
+    return landed
+
+
+def stage_raw_trips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Land all raw rows by feed, schema version and month; a rerun replaces a month, never doubles it.
+
+    Returns the rows landed per table, feed, version and month.
+    """
+    src = TripSources(spark, source_dir)
+    landed = _land(src, _manifest(src), target or fresh_dir(spark, "staged"))
+    return union_all(
+        *[rows.groupBy(F.lit(name).alias("raw_table"), *PLACE).agg(F.count(F.lit(1)).alias("rows")) for name, rows in landed.items()]
+    )
+
+
+def curate_staged_versions(
+    spark: SparkSession, source_dir: str, target: str | None = None, feeds: Mapping[str, tuple[int, int]] = FEED_YEARS
+) -> DataFrame:
+    """From monthly files to curated trips: select by feed and year, number versions, land, curate.
+
+    Each landed version is read by its own layout. Versions that curation does not read, and rows
+    of unlisted files, are left out. One curated table per category is written to ``target``,
+    which then serves as a source folder of the reports. Returns all of them, tagged by category.
+    """
+    src = TripSources(spark, source_dir)
+    target = target or fresh_dir(spark, "staged-versions")
+    manifest = ingest.assign_schema_versions(in_feed_years(src.feed_files, feeds))
+    changes = ingest.schema_changes(manifest)
+    layouts = ingest.version_layouts(changes, ingest.version_columns(changes)).where("curated")
+    landed = _land(src, manifest, f"{target}/landed")
+
+    sources: dict[str, list[DataFrame]] = {category: [] for category in CATEGORIES}
+    for rows in landed.values():
+        versions = rows.select("feed", "schema_version").distinct().join(layouts, ["feed", "schema_version"]).collect()
+        for feed, kind in sorted({(v["feed"], v["layout"]) for v in versions}):
+            category = CATEGORY_OF_FEED[feed]
+            numbers = [v["schema_version"] for v in versions if (v["feed"], v["layout"]) == (feed, kind)]
+            part = rows.where((F.col("feed") == feed) & F.col("schema_version").isin(numbers))
+            sources[category].append(conform(part, layout_of(category, kind)))
+    tables = {}
+    for category, name in ((FHV, CURATED_FHV), (GREEN, CURATED_GREEN), (YELLOW, CURATED_YELLOW)):
+        parts = sources[category] or [conform(src.table(RAW_TRIP_TABLES[0]).limit(0), layout_of(category, "zone_ids"))]
+        curated = with_zones(union_distinct(*parts), src.zone_table, category != FHV, src.zones_broadcastable)
+        write_curated(curated, table_path(target, name))
+        tables[category] = spark.read.schema(curated.schema).parquet(table_path(target, name))
+    write_curated(src.zone_shapes, table_path(target, ZONE_SHAPES))
+    return tagged_trips(tables[FHV], tables[GREEN], tables[YELLOW])

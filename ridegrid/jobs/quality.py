@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.functions.timeparse import in_years
 from ridegrid.jobs.common import TripSources
+from ridegrid.operators.setops import union_all
 from ridegrid.plans import quality
 from ridegrid.session import fresh_dir
 from ridegrid.settings import FHV, GREEN, YELLOW
-from ridegrid.sources.tables import RAW_TRIP_TABLES
+from ridegrid.sources.tables import QUARANTINED, RAW_TRIP_TABLES, ZONE_SHAPES, table_path
 
 
 def _raw(src: TripSources) -> dict[str, DataFrame]:
@@ -24,22 +26,21 @@ def trip_time_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_bad_trips(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Set aside raw rows whose pickup is missing, unparsed or out of range.
 
-    Quarantined rows, with every raw field and the reason, go to ``<target>/quarantine/<table>``;
-    the other rows go to ``<target>/accepted/<table>`` for curation. Returns the quarantine
-    summary (table, file, pickup text, reason) read back from the quarantine tables.
+    Each raw table is written once to ``target``, with its quarantined rows and the reason in a
+    partition of their own. Together with the zone shapes, written beside them, ``target`` is a
+    source folder: jobs that read it see the accepted rows only. Returns the quarantine summary
+    (table, file, pickup text, reason).
     """
     src = TripSources(spark, source_dir)
     target = target or fresh_dir(spark, "validated")
+    src.zone_shapes.write.parquet(table_path(target, ZONE_SHAPES))
     parts = []
     for name, df in _raw(src).items():
-        accepted, quarantined = quality.split_by_pickup(df, name)
-        quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine/{name}")
-        accepted.write.mode("errorifexists").parquet(f"{target}/accepted/{name}")
-        parts.append(quality.quarantine_summary(spark.read.parquet(f"{target}/quarantine/{name}"), name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        marked = quality.mark_by_pickup(df, name)
+        marked.write.partitionBy(QUARANTINED).parquet(table_path(target, name))
+        held = spark.read.schema(marked.schema).parquet(table_path(target, name)).where(QUARANTINED)
+        parts.append(quality.quarantine_summary(held, name))
+    return union_all(*parts)
 
 
 def unknown_zone_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,11 +70,11 @@ def curation_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             part = src.table(name).select(F.lit(category).alias("Category"))
             raw = part if raw is None else raw.unionByName(part)
     raw_counts = raw.groupBy("Category").agg(F.count(F.lit(1)).alias("raw_rows"))
-    curated_counts = src.trips.groupBy("Category").agg(F.count(F.lit(1)).alias("curated_rows"))
-    merged_counts = src.pickups.groupBy("Category").agg(F.count(F.lit(1)).alias("merged_rows"))
+    counts = src.trips.groupBy("Category").agg(
+        F.count(F.lit(1)).alias("curated_rows"), F.count_if(in_years("pickup_datetime")).alias("merged_rows")
+    )
     return (
-        raw_counts.join(curated_counts, "Category", "full")
-        .join(merged_counts, "Category", "full")
+        raw_counts.join(counts, "Category", "left")
         .select(
             "Category",
             *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("raw_rows", "curated_rows", "merged_rows")],

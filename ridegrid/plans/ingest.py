@@ -121,7 +121,7 @@ def feed_month_coverage(files: DataFrame, ranges: dict[str, tuple[str, str]] = F
 MANIFEST_SQL = r"""
 WITH kept AS (
   SELECT feed, file_month AS month, path,
-         regexp_replace(header, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g') AS header
+         regexp_replace(header, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS header
   FROM feed_files WHERE header IS NOT NULL
 ), flagged AS (
   SELECT *, CASE WHEN lag(header) OVER w IS NULL OR lag(header) OVER w = '' OR header <> lag(header) OVER w
@@ -137,7 +137,7 @@ WITH kept AS (
   FROM manifest GROUP BY ALL
 ), columns AS (
   SELECT feed, schema_version, CAST(p.i AS INTEGER) AS position, p.piece AS raw_name,
-         lower(regexp_replace(p.piece, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g')) AS column_name
+         lower(regexp_replace(p.piece, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS column_name
   FROM changes, LATERAL (SELECT generate_subscripts(string_split(header, ','), 1) AS i, unnest(string_split(header, ',')) AS piece) p
   WHERE header <> ''
 )"""

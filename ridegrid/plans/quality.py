@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ridegrid.functions.text import file_month
 from ridegrid.functions.timeparse import in_years, month_text, parse_trip_time
 from ridegrid.operators.setops import union_all
+from ridegrid.operators.sizing import broadcast_if_small
 from ridegrid.plans.curate import trip_time_sql
+from ridegrid.sources.tables import QUARANTINED
 
 # The date-time text columns of each raw table; the first is the pickup.
 TIME_COLUMNS = {
@@ -97,14 +99,9 @@ def _quality_sql() -> str:
 TRIP_TIME_QUALITY_SQL = _quality_sql()
 
 
-def split_by_pickup(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) rows of one raw table; quarantined rows gain ``reason``.
-
-    Every raw field is kept on both sides; a row lands on exactly one side.
-    """
-    reason = pickup_problem(F.col(pickup_column(table)))
-    marked = df.withColumn("reason", reason)
-    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
+def mark_by_pickup(df: DataFrame, table: str) -> DataFrame:
+    """All rows of one raw table with ``reason`` (NULL if accepted) and ``quarantined``."""
+    return df.withColumn("reason", pickup_problem(F.col(pickup_column(table)))).withColumn(QUARANTINED, F.col("reason").isNotNull())
 
 
 def quarantine_summary(quarantined: DataFrame, table: str) -> DataFrame:
@@ -115,7 +112,7 @@ def quarantine_summary(quarantined: DataFrame, table: str) -> DataFrame:
 
 def quarantine_bad_trips(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per raw row whose pickup is missing, unparsed or out of range, repeats kept."""
-    return union_all(*[quarantine_summary(split_by_pickup(df, name)[1], name) for name, df in tables.items()])
+    return union_all(*[quarantine_summary(mark_by_pickup(df, name).where(QUARANTINED), name) for name, df in tables.items()])
 
 
 def _quarantine_sql() -> str:
@@ -140,7 +137,7 @@ def unknown_zone_ids(tables: dict[str, DataFrame], shapes: DataFrame) -> DataFra
     Ids are counted first (a partial aggregation per task), so the anti-join against the known
     ids sees one row per distinct id instead of one per trip.
     """
-    known = F.broadcast(shapes.select("locationid").distinct())
+    known = broadcast_if_small(shapes.select("locationid").distinct())
     parts = []
     for table, role, column in ID_COLUMNS:
         counts = tables[table].groupBy(F.col(column).alias("locationid")).agg(F.count(F.lit(1)).alias("rows"))

@@ -6,7 +6,8 @@ size_bytes, last_modified``) straight from a folder of ``<feed>_tripdata_YYYY-MM
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,31 +38,41 @@ def list_monthly_files(spark: SparkSession, root: str, glob: str = "*_tripdata_*
     )
 
 
-def read_headers(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
-    """``path, header``: the first line of each file, from one distributed text scan.
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``path, header``: the first line of each file. Empty files have no line and so no row.
 
-    Only lines of each file's first split are considered, and the earliest of them wins. Empty
-    files produce no line and therefore no row.
+    Each file is read only as far as its first line.
     """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-        "value",
-    )
-    first = lines.where(F.col("block") == 0).groupBy("path").agg(F.min_by("value", "pos").alias("header"))
-    return first.select(F.url_decode("path").alias("path"), "header")
+    firsts = [spark.read.text(path).limit(1).select(F.lit(path).alias("path"), F.col("value").alias("header")) for path in paths]
+    return reduce(DataFrame.union, firsts) if firsts else spark.createDataFrame([], "path string, header string")
+
 
+def file_listing(
+    spark: SparkSession, root: str, feeds: Mapping[str, tuple[int, int]] | None = None
+) -> DataFrame:
+    """The listing with headers, as the manifest jobs expect it (NULL header for empty files).
 
-def file_listing(spark: SparkSession, root: str) -> DataFrame:
-    """The listing with headers, as the manifest jobs expect it (NULL header for empty files)."""
+    ``feeds`` keeps only the named feeds, each within its first and last year.
+    """
     listed = list_monthly_files(spark, root)
-    headers = read_headers(spark, root + "/*_tripdata_*.csv")
+    if feeds is not None:
+        listed = in_feed_years(listed, feeds)
+    # One path for each feed and month, so the list is short.
+    headers = read_headers(spark, [r["path"] for r in listed.select("path").collect()])
     return listed.join(headers, "path", "left").select(
         "path", "feed", "file_month", "header", "size_bytes", "last_modified"
     )
 
 
+def in_feed_years(files: DataFrame, feeds: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """The files of the named feeds whose month lies in the feed's years, both ends included."""
+    year = F.substring("file_month", 1, 4).cast("int")
+    wanted = F.lit(False)
+    for feed, (first, last) in feeds.items():
+        wanted = wanted | ((F.col("feed") == feed) & year.between(first, last))
+    return files.where(wanted)
+
+
 def read_raw(spark: SparkSession, paths: Sequence[str] | str, schema: str | None = None) -> DataFrame:
     """Read one schema version of raw CSV files, binding columns by header name.
 

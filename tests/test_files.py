@@ -1,6 +1,6 @@
 """Raw monthly CSV files: listing, header lines, versions and reading by name.
 
-The files are made up for the test, in a fresh folder with a space in its name.
+The files are made up for the test, in a fresh folder whose name holds a space, a plus and a percent sign.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from ridegrid.sources.files import file_listing, read_raw
 
 
 def test_listing_headers_versions_and_reordered_columns(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="ridegrid-files-"), "trip data")
+    root = os.path.join(tempfile.mkdtemp(prefix="ridegrid-files-"), "trip+data 1%")
     os.makedirs(root)
     files = {
         "green_tripdata_2019-01.csv": "a,b\n1,2\n",
@@ -25,6 +25,7 @@ def test_listing_headers_versions_and_reordered_columns(spark):
         with open(os.path.join(root, name), "w", newline="") as fh:
             fh.write(text)
     listing = file_listing(spark, root)
+    assert file_listing(spark, root, {"green": (2018, 2018)}).count() == 0
     rows = {os.path.basename(r.path): r for r in listing.collect()}
     # Spark's file sources skip zero-byte files, so the empty month is not listed.
     assert set(rows) == set(files) - {"green_tripdata_2019-03.csv"}
