@@ -7,12 +7,14 @@ Progress is checkpointed under the job's folder; running the job again with the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridegrid.jobs import curation
+from ridegrid.operators.setops import union_all
 from ridegrid.plans.quality import quarantine_summary
 from ridegrid.session import fresh_dir, prepare
 from ridegrid.settings import FHV, GREEN, YELLOW
-from ridegrid.sources.tables import RAW_TRIP_TABLES, stream_table
+from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, QUARANTINED, RAW_TRIP_TABLES, stream_table, table_path
 from ridegrid.streaming import live
 from ridegrid.streaming.merge import start_incremental_merge
 from ridegrid.streaming.sinks import batch_writer, latest_rows
@@ -47,9 +49,37 @@ def stream_zone_gap(spark: SparkSession, source_dir: str, work_dir: str | None =
     """Live gap per location and 10-minute bucket from the zone-id tables."""
     prepare(spark)
     work_dir = work_dir or fresh_dir(spark, "stream-zone-gap")
-    events = live.gap_event_stream(spark, source_dir, ZONE_ID_TABLES, "30 minutes", max_files_per_trigger)
-    _run_update_stream(live.zone_gap(events), work_dir)
-    return latest_rows(spark, f"{work_dir}/updates", ["locationid", "bucket_start"], ["pickups", "dropoffs", "gap"])
+    parts = []
+    for name, lateness in (("live", "30 minutes"), ("out-of-range", None)):
+        events = live.gap_event_stream(spark, source_dir, ZONE_ID_TABLES, lateness, max_files_per_trigger)
+        _run_update_stream(live.zone_gap(events), f"{work_dir}/{name}")
+        parts.append(latest_rows(spark, f"{work_dir}/{name}/updates", ["locationid", "bucket_start"], ["pickups", "dropoffs", "gap"]))
+    return union_all(*parts)
+
+
+def stream_zone_demand_batches(spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pickups and late rows per raw table, location and 10-minute bucket, from monthly batches.
+
+    A row is late if its pickup lies more than 30 minutes before its own file's month; no other
+    table or row has a say. Each micro-batch adds its counts in a folder of its own, which a
+    replay replaces, so the view is their sum and no state is kept between batches.
+    """
+    prepare(spark)
+    work_dir = work_dir or fresh_dir(spark, "stream-demand-batches")
+    parts = []
+    for name in RAW_TRIP_TABLES:
+        query = (
+            live.monthly_arrivals(spark, source_dir, name, max_files_per_trigger)
+            .writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
+            .foreachBatch(batch_writer(f"{work_dir}/counts/{name}", live.arrival_counts))
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        counts = spark.read.parquet(f"{work_dir}/counts/{name}").select(F.lit(name).alias("raw_table"), "pulocationid", "bucket_start", "pickups", "late")
+        parts.append(counts)
+    keys = ["raw_table", "pulocationid", "bucket_start"]
+    return union_all(*parts).groupBy(*keys).agg(F.sum("pickups").alias("pickups"), F.sum("late").alias("late"))
 
 
 def stream_category_daily(spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,7 +101,7 @@ def stream_validate_trips(spark: SparkSession, source_dir: str, work_dir: str |
     queries = []
     for name in RAW_TRIP_TABLES:
         stream = stream_table(spark, source_dir, name, max_files_per_trigger=max_files_per_trigger)
-        writer = route_batch(name, f"{work_dir}/quarantine/{name}", f"{work_dir}/accepted/{name}")
+        writer = route_batch(name, f"{work_dir}/validated/{name}.parquet")
         queries.append(
             stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
             .foreachBatch(writer)
@@ -82,33 +112,23 @@ def stream_validate_trips(spark: SparkSession, source_dir: str, work_dir: str |
         q.awaitTermination()
     parts = []
     for name in RAW_TRIP_TABLES:
-        schema = stream_table(spark, source_dir, name).schema.add("reason", "string")
-        quarantined = spark.read.schema(schema).parquet(f"{work_dir}/quarantine/{name}")
-        parts.append(quarantine_summary(quarantined, name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        held = spark.read.parquet(f"{work_dir}/validated/{name}.parquet").where(F.col(QUARANTINED).cast("boolean"))
+        parts.append(quarantine_summary(held, name))
+    return union_all(*parts)
 
 
 def merge_pickups_incremental(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Curate the three feeds into folders of files, then merge them with the incremental stream.
+    """Merge curated files that were not merged yet; stops and restarts neither repeat nor skip any.
 
-    The stream's target and checkpoint are its own; rerunning with the same ``work_dir`` after
-    new curated files land merges only those files.
+    The curated tables lie in ``<work_dir>/curated`` as folders that only gain files. Where one is
+    missing, it is curated from ``source_dir`` first. The stream's target and checkpoint are its
+    own, so a rerun with the same ``work_dir`` merges only what was added since.
     """
     prepare(spark)
     work_dir = work_dir or fresh_dir(spark, "merge-incremental")
-    curated = {
-        FHV: f"{work_dir}/curated/fhv",
-        GREEN: f"{work_dir}/curated/green",
-        YELLOW: f"{work_dir}/curated/yellow",
-    }
-    for category, job in ((FHV, curation.curate_fhv), (GREEN, curation.curate_green), (YELLOW, curation.curate_yellow)):
-        job(spark, source_dir, target=curated[category])
+    tables = {FHV: CURATED_FHV, GREEN: CURATED_GREEN, YELLOW: CURATED_YELLOW}
+    curation.save_curated(spark, source_dir, f"{work_dir}/curated")
+    curated = {category: table_path(f"{work_dir}/curated", name) for category, name in tables.items()}
     query = start_incremental_merge(spark, curated, f"{work_dir}/merged", f"{work_dir}/checkpoint")
     query.awaitTermination()
-    return curation.read_merged(spark, f"{work_dir}/merged").select(
-        "Category", "pickup_datetime", "pickup_zone", "year", "month", "day"
-    )
-
+    return curation.read_merged(spark, f"{work_dir}/merged")

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.functions.timeparse import in_years, parse_trip_time
+from ridegrid.functions.text import file_month
+from ridegrid.functions.timeparse import bucket_start, in_years, parse_trip_time
 from ridegrid.operators.setops import union_all
 from ridegrid.plans.quality import TIME_COLUMNS
 from ridegrid.settings import FHV, GREEN, YELLOW
@@ -73,10 +74,15 @@ def gap_event_stream(
     spark: SparkSession,
     root: str,
     tables: Iterable[str],
-    lateness: str,
+    lateness: str | None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Pickup and drop-off events (``locationid, event_time, p, d``) of trips with both ids and times."""
+    """Pickup and drop-off events (``locationid, event_time, p, d``) of trips with both ids and times.
+
+    With a ``lateness``, only events in the analysis years, each table with its own watermark.
+    Without one, only the drop-offs outside those years: a far-future drop-off would move a
+    watermark past all later trips, so these few events are counted without any.
+    """
     parts = []
     for name in tables:
         trips = table_trips(spark, root, name, max_files_per_trigger)
@@ -89,10 +95,31 @@ def gap_event_stream(
                 )
             )
         )
-        parts.append(events.withWatermark("event_time", lateness))
+        if lateness:
+            parts.append(events.where(in_years("event_time")).withWatermark("event_time", lateness))
+        else:
+            parts.append(events.where(~in_years("event_time")))
     return union_all(*parts)
 
 
+def monthly_arrivals(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Counting pickups of one raw table as a stream, with the first second of their file's month."""
+    stream = stream_table(spark, root, name, max_files_per_trigger=max_files_per_trigger)
+    return stream.select(
+        _id(ID_COLUMNS[name][0]).alias("pulocationid"),
+        parse_trip_time(TIME_COLUMNS[name][0]).alias("pickup_time"),
+        F.to_timestamp(F.concat(file_month("src_file"), F.lit("-01 00:00:00"))).alias("month_start"),
+    ).where(in_years("pickup_time"))
+
+
+def arrival_counts(batch: DataFrame, lateness: str = "30 minutes") -> DataFrame:
+    """Pickups in time and late ones per location and bucket; without a file month none is late."""
+    late = F.coalesce(F.col("pickup_time") < F.col("month_start") - F.expr(f"INTERVAL {lateness}"), F.lit(False))
+    return batch.groupBy("pulocationid", bucket_start("pickup_time").alias("bucket_start")).agg(
+        F.count_if(~late).alias("pickups"), F.count_if(late).alias("late")
+    )
+
+
 def zone_demand(trips: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Pickups per location id and tumbling bucket, kept up to date (NULL id is a group)."""
     counts = trips.groupBy(F.window("pickup_time", width).alias("w"), "pulocationid").agg(F.count(F.lit(1)).alias("pickups"))

@@ -7,17 +7,17 @@ result is, per key, the row of the latest batch that updated it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch to its own, replaceable folder."""
+def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """A ``foreachBatch`` function writing each prepared batch to its own, replaceable folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        prepare(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ridegrid.plans.quality import split_by_pickup
+from ridegrid.plans.quality import mark_by_pickup
+from ridegrid.sources.tables import QUARANTINED
 
 
-def route_batch(table: str, quarantine_path: str, accepted_path: str):
-    """A ``foreachBatch`` function writing both sides of one batch to replaceable folders.
+def route_batch(table: str, path: str):
+    """A ``foreachBatch`` function writing one batch to its own folder, bad rows in their own partition.
 
-    A replayed batch overwrites its own folders, so each raw row is written exactly once.
+    A replayed batch overwrites its own folder, so each raw row is written exactly once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted, quarantined = split_by_pickup(batch, table)
-        quarantined.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        accepted.write.mode("overwrite").parquet(f"{accepted_path}/batch_id={batch_id}")
+        mark_by_pickup(batch, table).write.mode("overwrite").partitionBy(QUARANTINED).parquet(f"{path}/batch_id={batch_id}")
 
     return write
