@@ -41,3 +41,8 @@ def trained_demand_forecast(spark: SparkSession, source_dir: str, target: str |
     predictions.write.mode("errorifexists").parquet(f"{target}/predictions")
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode("errorifexists").text(f"{target}/errors")
     return spark.read.parquet(f"{target}/predictions")
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of the 10-minute demand forecasts per location, beside that of always forecasting 0."""
+    return forecast.forecast_accuracy(demand.zone_demand_10min(TripSources(spark, source_dir).trips))

@@ -41,3 +41,8 @@ def daily_gap_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_gap_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap of every bucket between a location's first and last event, and its change."""
     return gap.zone_gap_change(gap.zone_gap_10min(TripSources(spark, source_dir).trips))
+
+
+def zone_gap_change_window(spark: SparkSession, source_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Changes of the gap between ``start`` (inclusive) and ``end``, without the empty buckets."""
+    return gap.zone_gap_change_window(gap.zone_gap_10min(TripSources(spark, source_dir).trips), start, end)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.functions.timeparse import bucket_number, bucket_time, iso_weekday
-from ridegrid.operators.series import ewma_forecast, lag_features, trailing_mean
+from ridegrid.operators.series import ewma_at, ewma_forecast, lag_features, trailing_mean
 from ridegrid.plans.curate import CURATED_SQL
 from ridegrid.plans.demand import _bucket_sql
 from ridegrid.plans.gap import _GAP_SQL
@@ -72,6 +72,23 @@ def zone_demand_ewma_forecast(demand_10min: DataFrame, alpha: float = 0.3, secon
     return out.select("pulocationid", bucket_time("b", seconds).alias("bucket_start"), "forecast", "actual")
 
 
+def forecast_accuracy(demand_10min: DataFrame, k: int = 6, alpha: float = 0.3, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Mean absolute and root mean square error of each forecast per location.
+
+    Compared are the trailing mean, exponential smoothing and, as the floor that a useful
+    forecast must beat, always 0, over the buckets for which both forecasts exist.
+    """
+    series = _sparse(demand_10min, seconds)
+    scored = ewma_at(series, trailing_mean(series, "pulocationid", "pickups", k), "pulocationid", "pickups", alpha)
+    methods = F.array(*[F.struct(F.lit(m).alias("method"), f.cast("double").alias("guess")) for m, f in (("mean", F.col("forecast")), ("ewma", F.col("ewma")), ("zero", F.lit(0)))])
+    error = F.col("guess") - F.col("actual")
+    return (
+        scored.select("pulocationid", "actual", F.inline(methods))
+        .groupBy("pulocationid", "method")
+        .agg(F.count("*").alias("buckets"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    )
+
+
 # Lags used by the trained model: the six buckets before, the same bucket a day and a week before.
 MODEL_LAGS = (1, 2, 3, 4, 5, 6, 144, 1008)
 BASELINE_LAGS = (1, 2, 3, 4, 5, 6)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.timeparse import bucket_number, bucket_start, bucket_time, iso_weekday
+from ridegrid.operators.series import every_bucket
 from ridegrid.plans.calendar import weekday_days
 from ridegrid.plans.curate import CURATED_SQL
 from ridegrid.plans.demand import trips_in_years
@@ -184,9 +185,8 @@ def zone_gap_change(gap_10min: DataFrame, seconds: int = BUCKET_SECONDS) -> Data
         .otherwise(F.col("gap"))
     )
     last = F.coalesce(F.col("next_b") - 1, F.col("b"))
-    expanded = marked.select(
-        "locationid", "b", "gap", event_change.alias("event_change"), F.explode(F.sequence(F.col("b"), last)).alias("k")
-    )
+    changes = marked.select("locationid", "b", "gap", event_change.alias("event_change"), last.alias("last"))
+    expanded = every_bucket(changes, F.col("b"), F.col("last"), "k")
     k, b = F.col("k"), F.col("b")
     return expanded.select(
         "locationid",
@@ -200,6 +200,30 @@ def zone_gap_change(gap_10min: DataFrame, seconds: int = BUCKET_SECONDS) -> Data
     )
 
 
+def zone_gap_change_window(gap_10min: DataFrame, start: str | None = None, end: str | None = None, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The rows of :func:`zone_gap_change` between ``start`` (inclusive) and ``end`` where something happens.
+
+    Kept are the buckets with events and those right after one; in all others gap and change are
+    0. The window is applied last, so its first bucket is still compared with the one before.
+    """
+    w = Window.partitionBy("locationid").orderBy("b")
+    near = gap_10min.select("locationid", bucket_number("bucket_start", seconds).alias("b"), "gap").select(
+        "*",
+        F.lag("b").over(w).alias("last_b"),
+        F.sum("gap").over(w.rangeBetween(-1, -1)).alias("before"),
+        F.lead("b").over(w).alias("next_b"),
+    )
+    own = F.struct("b", "gap", F.when(F.col("last_b").isNotNull(), F.col("gap") - F.coalesce("before", F.lit(0))).alias("change"))
+    after = F.struct((F.col("b") + 1).alias("b"), F.lit(0).cast("bigint").alias("gap"), (-F.col("gap")).alias("change"))
+    rows = F.when(F.col("next_b") > F.col("b") + 1, F.array(own, after)).otherwise(F.array(own))
+    changes = near.select("locationid", F.inline(rows)).select("locationid", bucket_time("b", seconds).alias("bucket_start"), "gap", "change")
+    if start:
+        changes = changes.where(F.col("bucket_start") >= F.lit(start).cast("timestamp"))
+    if end:
+        changes = changes.where(F.col("bucket_start") < F.lit(end).cast("timestamp"))
+    return changes
+
+
 ZONE_GAP_CHANGE_SQL = CURATED_SQL + _GAP_SQL + """
 , sparse AS (
   SELECT locationid, floor(epoch(event_time) / 600)::BIGINT AS b, (SUM(pickups) - SUM(dropoffs))::BIGINT AS gap
@@ -213,3 +237,15 @@ dense AS (
 SELECT locationid, to_timestamp(b * 600)::TIMESTAMP AS bucket_start, gap,
        (gap - lag(gap) OVER (PARTITION BY locationid ORDER BY b))::BIGINT AS change
 FROM dense"""
+
+ZONE_GAP_CHANGE_WINDOW_SQL = CURATED_SQL + _GAP_SQL + """
+, sparse AS (
+  SELECT locationid, floor(epoch(event_time) / 600)::BIGINT AS b, (SUM(pickups) - SUM(dropoffs))::BIGINT AS gap
+  FROM events GROUP BY ALL
+), spans AS (SELECT locationid, MIN(b) AS lo, MAX(b) AS hi FROM sparse GROUP BY ALL),
+near AS (SELECT locationid, b FROM sparse UNION SELECT locationid, b + 1 FROM sparse)
+SELECT n.locationid, to_timestamp(n.b * 600)::TIMESTAMP AS bucket_start, COALESCE(s.gap, 0) AS gap,
+       CASE WHEN n.b > lo THEN COALESCE(s.gap, 0) - COALESCE(p.gap, 0) END AS change
+FROM near n JOIN spans ON spans.locationid = n.locationid AND n.b <= hi
+LEFT JOIN sparse s ON s.locationid = n.locationid AND s.b = n.b
+LEFT JOIN sparse p ON p.locationid = n.locationid AND p.b = n.b - 1"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridegrid.functions.geo import lat_lon
 from ridegrid.functions.timeparse import bucket_start, parse_trip_time
 from ridegrid.jobs import curation, demand, ingest, streams, trips
-from ridegrid.operators.series import ewma_forecast
+from ridegrid.operators.series import ewma_at, ewma_forecast
 from ridegrid.plans import gap, ingest as ingest_plan, zones
 from ridegrid.plans.forecast import zone_demand_forecast
 from ridegrid.sources.sinks import write_by_day, write_curated
@@ -161,6 +161,15 @@ def test_ewma_matches_dense_recurrence(spark):
         assert len([1 for (k, _b) in got if k == key]) == hi - lo + 1
 
 
+def test_ewma_at_single_buckets_matches_the_whole_series(spark):
+    rows = [(1, 10, 4), (1, 13, 1), (1, 14, 2), (2, 5, 3)]
+    series = spark.createDataFrame(rows, "k bigint, b bigint, x bigint")
+    targets = spark.createDataFrame([(k, b) for k in (1, 2, 3) for b in range(4, 20)], "k bigint, b bigint")
+    got = {(r.k, r.b): r.ewma for r in ewma_at(series, targets, "k", "x").collect()}
+    want = {(r.k, r.b): r.forecast for r in ewma_forecast(series, "k", "x").collect()}
+    assert set(got) == set(want) and all(math.isclose(got[i], want[i]) for i in want)
+
+
 def _versions(spark, headers):
     rows = [(f"trip data/green_tripdata_2019-{i + 1:02d}.csv", "green", f"2019-{i + 1:02d}", h, 0 if h is None else 10, dt.datetime(2020, 1, 1))
             for i, h in enumerate(headers) if h != "MISSING"]

@@ -47,6 +47,7 @@ CASES = {
     "borough_daily_gap": (gap.borough_daily_gap, gap_sql.BOROUGH_DAILY_GAP_SQL),
     "weekday_hour_gap_profile": (gap.weekday_hour_gap_profile, gap_sql.WEEKDAY_HOUR_GAP_PROFILE_SQL),
     "daily_gap_hotspots": (gap.daily_gap_hotspots, gap_sql.DAILY_GAP_HOTSPOTS_SQL),
+    "zone_gap_change_window": (gap.zone_gap_change_window, gap_sql.ZONE_GAP_CHANGE_WINDOW_SQL),
     "zone_demand_forecast": (forecast.zone_demand_forecast, forecast_sql.ZONE_DEMAND_FORECAST_SQL),
     "zone_gap_forecast": (forecast.zone_gap_forecast, forecast_sql.ZONE_GAP_FORECAST_SQL),
     "build_zone_table": (zones.build_zone_table, curate_sql.BUILD_ZONE_TABLE_SQL),
