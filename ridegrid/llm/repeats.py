@@ -180,6 +180,8 @@ def remove_repeats(
         .where("least < most")
         .select("key", "phrase")
     )
+    # Written, both sides of a join are plain exchanges, and Spark can split a hot key's rows.
+    recurring = written(recurring, "recurring-phrases")
     held = chosen.select("key", "id").join(recurring, "key").groupBy("id").agg(F.collect_set("phrase").alias("_phrases"))
 
     def beside(found: DataFrame) -> DataFrame:
@@ -189,5 +191,6 @@ def remove_repeats(
     windows = beside(held).mapInArrow(_windows(id_column, text_column, window, phrase), f"id {id_type}, window bigint")
     windows = written(windows, "windows")
     first = windows.groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    first = written(first, "recurring-windows")
     repeated = windows.join(first, "window").where("id > least").groupBy("id").agg(F.collect_set("window").alias("_windows"))
     return beside(repeated).mapInArrow(_removed(text_column, window, keep_blanks), f"{schema}, _n_words bigint, _n_removed bigint")
