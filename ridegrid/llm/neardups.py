@@ -10,13 +10,15 @@ least the wanted share of their union; linked documents form groups, also throug
 * Within a branch, every document is compared with the smallest one. That already connects groups
   of near copies of any size with one comparison each. Branches that still hold unconnected
   documents branch further by the path's next token until they are small, and small ones are
-  compared exhaustively.
+  compared exhaustively. What is still large at the end of the path is compared in blocks, within
+  tasks that return links only.
 * Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from ridegrid.operators.sizing import broadcast_if_small
 TREES = 12
 DEPTH = 5
 SMALL_NODE = 32
+BLOCK = 1024
 SEED = 20240229
 
 
@@ -130,30 +133,68 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, per
     )
 
 
-def _branch(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """Split nodes by the next token of their tree's path."""
-    token = F.element_at("tokens", F.col("tree") * DEPTH + level + 1)
-    return members.join(sets.select("id", "tokens"), "id").select("id", "tree", "label", F.xxhash64("node", token).alias("node"))
-
-
-def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame | None:
-    """Pairs from different groups that share a node small enough to compare all its members."""
+def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """What may still link different groups: pairs from small nodes, and the members of large ones."""
     members = nodes.join(labels, "id", "left").select("id", "tree", "node", F.coalesce("label", "id").alias("label"))
-    found = None
+    pairs, large = [], []
     for level in range(1, DEPTH + 1):
         open_nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = written(members.join(open_nodes.select("node", "size"), "node"), "open-nodes")
+        open_nodes = written(open_nodes.select("node", "size"), "open-node-sizes")
+        members = written(members.join(open_nodes, "node"), "open-members")
         if members.isEmpty():
             break
-        # The last level takes nodes of any size: their members agree on a whole path of tokens.
-        small = members if level == DEPTH else members.where(F.col("size") <= SMALL_NODE)
+        small = members.where(F.col("size") <= SMALL_NODE)
         left = small.select("node", F.col("id").alias("a"), F.col("label").alias("label_a"))
         right = small.select("node", F.col("id").alias("b"), F.col("label").alias("label_b"))
-        pairs = left.join(right, "node").where("a > b and label_a != label_b").select("a", "b")
-        found = pairs if found is None else found.union(pairs)
-        if level < DEPTH:
-            members = _branch(members.where(F.col("size") > SMALL_NODE), sets, level)
-    return None if found is None else found.distinct()
+        pairs.append(left.join(right, "node").where("a > b and label_a != label_b").select("a", "b"))
+        members = members.where(F.col("size") > SMALL_NODE)
+        if level == 1:
+            # The rest of each tree's path, fetched once for all levels.
+            path = F.slice("tokens", F.col("tree") * DEPTH + 2, DEPTH - 1)
+            members = members.join(sets.select("id", "tokens"), "id").select(*members.columns, path.alias("path"))
+        if level == DEPTH:
+            large.append(members)
+        else:
+            members = members.drop("size").withColumn("node", F.xxhash64("node", F.element_at("path", level)))
+    return pairs, large
+
+
+def _links_within(percent: int):
+    """Task function: all links between different groups among the documents of one block."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, labels = block.column("id").to_numpy(), block.column("label").to_numpy()
+        lists = block.column("shingles").combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        doc = np.repeat(np.arange(len(ids)), sizes)
+        _, which, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only shingles of several documents count; each column of a slab is one of them.
+        shared = uses[which] > 1
+        doc, column = doc[shared], (np.cumsum(uses > 1) - 1)[which[shared]]
+        order = np.argsort(column, kind="stable")
+        doc, column = doc[order], column[order]
+        common = np.zeros((len(ids), len(ids)), dtype=np.float32)
+        for start in range(0, int(column.max(initial=-1)) + 1, BLOCK):
+            a, b = np.searchsorted(column, [start, start + BLOCK])
+            slab = np.zeros((len(ids), BLOCK), dtype=np.float32)
+            slab[doc[a:b], column[a:b] - start] = 1
+            common += slab @ slab.T
+        alike = 100.0 * common >= percent * (sizes[:, None] + sizes - common.astype(np.float64))
+        a, b = np.nonzero(alike & (ids[:, None] > ids) & (labels[:, None] != labels))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return run
+
+
+def _block_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between groups within large nodes, each cut into blocks that meet pairwise."""
+    involved = written(members.select("id").distinct(), "involved")
+    full = texts.join(broadcast_if_small(involved), "id", "left_semi").mapInArrow(_sets(size), "id bigint, shingles array<bigint>")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    placed = members.select("id", "label", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    placed = placed.select("id", "label", "node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+    return placed.join(full, "id").groupBy("node", "first", "second").applyInArrow(_links_within(percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(
@@ -179,16 +220,18 @@ def near_duplicates(
     roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.element_at("tokens", t * DEPTH + 1)))
     nodes = distinct.select("id", F.posexplode(roots).alias("tree", "node"))
     shared = nodes.groupBy("node").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("node", "b")
+    # Written, both sides of the join are plain exchanges, and Spark can split a hot node's rows.
+    shared = written(shared, "shared-nodes")
     nodes = written(nodes.join(shared, "node"), "nodes")
     first_pairs = nodes.where("id > b").select(F.col("id").alias("a"), "b").distinct()
     links = written(_confirm(first_pairs, distinct, texts, shingle, percent, tokens), "links")
     labels = smallest_reachable(links)
 
-    rest = _remaining_pairs(nodes, distinct, labels)
-    if rest is not None:
-        more = written(_confirm(rest, distinct, texts, shingle, percent, tokens), "links")
-        if not more.isEmpty():
-            labels = smallest_reachable(links.union(more))
+    pairs, large = _remaining_pairs(nodes, distinct, labels)
+    more = [_confirm(reduce(DataFrame.union, pairs).distinct(), distinct, texts, shingle, percent, tokens)] if pairs else []
+    more = [written(found, "links") for found in more + [_block_links(members, texts, shingle, percent) for members in large]]
+    if any(not found.isEmpty() for found in more):
+        labels = smallest_reachable(reduce(DataFrame.union, more, links))
     copies = distinct.select(*digest, F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left")
     return signed.join(copies.select(*digest, F.coalesce("label", "first").alias("group")), digest, "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("group", "id").alias("component_id")
