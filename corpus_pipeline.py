@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept. Except for the last, which returns
-the pieces of the training sequences, every stage returns the columns of the documents table.
+the pieces of the training sequences with their token ids, every stage returns the columns of the
+documents table.
 """
 
 from __future__ import annotations
@@ -57,12 +58,14 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 4096 tokens."""
+    """Tokenize the documents and place their pieces, with their token ids, in sequences of 4096 tokens."""
     prepare_text_session(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(docs, vocabulary, end_id=2)
-    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.withColumnRenamed("id", "doc_id")
+    pieces = packing.token_pieces(docs, vocabulary, end_id=2).withColumn("ids_crc32", F.crc32("ids"))
+    # Places are found without the token ids, which then move only once, to the place of their piece.
+    pieces = written(pieces.withColumn("_piece", F.monotonically_increasing_id()), "token-pieces")
+    placed = packing.pack(pieces.drop("ids")).join(pieces.select("_piece", "ids"), "_piece")
+    return placed.drop("_piece").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
