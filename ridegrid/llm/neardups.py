@@ -5,20 +5,25 @@ least the wanted share of their union; linked documents form groups, also throug
 
 * Documents with equal sets are joined first, so that copies cost one comparison at most.
 * Each set is sampled by minwise tokens. A tree branches the documents by the first token of its
-  path; a pair of similarity s shares a branch with probability s, and independent trees repeat
-  this until a missed pair is negligible (0.15 ** 12 for a pair of similarity 0.85).
+  path; a pair of similarity s shares a branch with probability s, and 12 independent trees leave
+  (1 - s) ** 12 of such pairs apart.
 * Within a branch, every document is compared with the smallest one. That already connects groups
   of near copies of any size with one comparison each. Branches that still hold unconnected
   documents branch further by the path's next token until they are small, and small ones are
   compared exhaustively. What is still large at the end of the path is compared in blocks, within
   tasks that return links only.
-* Every link is confirmed on the full sets.
+* Where branches stay large, a pair has to share the whole path of a tree, which n trees miss with
+  probability (1 - s ** 5) ** n. The documents of such branches pass through further trees, until
+  this is no more than (1 - s) ** 12 either: 1.3e-10 at similarity 0.85, 4.1e-9 at 0.8.
+* Every link is confirmed on the full sets. Outside the blocks, pairs that share far too few minwise
+  tokens are dropped before that; this loses 1.4e-7 of the pairs of similarity 0.85.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -56,9 +61,9 @@ def _distinct_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarr
     return doc[first], hashes[first]
 
 
-def _signatures(size: int, tokens: int):
-    """Task function: set size, a 128-bit digest of the set and its minwise tokens."""
-    rng = np.random.default_rng(SEED)
+def _signatures(size: int, tokens: int, seed: int = SEED):
+    """Task function: set size, a 128-bit digest of the set and its minwise tokens, drawn by ``seed``."""
+    rng = np.random.default_rng(seed)
     flips = rng.integers(0, 2**64, tokens, dtype=np.uint64)
     factors = rng.integers(0, 2**64, tokens, dtype=np.uint64) | np.uint64(1)
 
@@ -133,10 +138,25 @@ def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, per
     )
 
 
-def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
-    """What may still link different groups: pairs from small nodes, and the members of large ones."""
+def _further_trees(percent: int) -> int:
+    """How many more trees make pairs that must share a whole path as rarely missed as pairs that must share its start."""
+    share = min(percent, 99) / 100
+    return ceil(TREES * log(1 - share) / log(1 - share**DEPTH)) - TREES
+
+
+def _roots(sets: DataFrame, trees: int) -> DataFrame:
+    """The first node of each document in each tree."""
+    roots = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, F.element_at("tokens", t * DEPTH + 1)))
+    return sets.select("id", F.posexplode(roots).alias("tree", "node"))
+
+
+def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], list[DataFrame], DataFrame | None]:
+    """What may still link different groups: pairs from small nodes, and the members of nodes that stay large.
+
+    The third result has the ids of all documents whose first node is large, if there may be any.
+    """
     members = nodes.join(labels, "id", "left").select("id", "tree", "node", F.coalesce("label", "id").alias("label"))
-    pairs, large = [], []
+    pairs, large, crowded = [], [], None
     for level in range(1, DEPTH + 1):
         open_nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         open_nodes = written(open_nodes.select("node", "size"), "open-node-sizes")
@@ -149,6 +169,7 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tu
         pairs.append(left.join(right, "node").where("a > b and label_a != label_b").select("a", "b"))
         members = members.where(F.col("size") > SMALL_NODE)
         if level == 1:
+            crowded = members.select("id").distinct()
             # The rest of each tree's path, fetched once for all levels.
             path = F.slice("tokens", F.col("tree") * DEPTH + 2, DEPTH - 1)
             members = members.join(sets.select("id", "tokens"), "id").select(*members.columns, path.alias("path"))
@@ -156,7 +177,7 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tu
             large.append(members)
         else:
             members = members.drop("size").withColumn("node", F.xxhash64("node", F.element_at("path", level)))
-    return pairs, large
+    return pairs, large, crowded
 
 
 def _links_within(percent: int):
@@ -217,8 +238,7 @@ def near_duplicates(
     distinct = signed.where("n > 0").groupBy(*digest).agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"))
     distinct = written(distinct, "distinct-sets")
 
-    roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.element_at("tokens", t * DEPTH + 1)))
-    nodes = distinct.select("id", F.posexplode(roots).alias("tree", "node"))
+    nodes = _roots(distinct, TREES)
     shared = nodes.groupBy("node").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last").select("node", "b")
     # Written, both sides of the join are plain exchanges, and Spark can split a hot node's rows.
     shared = written(shared, "shared-nodes")
@@ -227,11 +247,22 @@ def near_duplicates(
     links = written(_confirm(first_pairs, distinct, texts, shingle, percent, tokens), "links")
     labels = smallest_reachable(links)
 
-    pairs, large = _remaining_pairs(nodes, distinct, labels)
-    more = [_confirm(reduce(DataFrame.union, pairs).distinct(), distinct, texts, shingle, percent, tokens)] if pairs else []
-    more = [written(found, "links") for found in more + [_block_links(members, texts, shingle, percent) for members in large]]
-    if any(not found.isEmpty() for found in more):
-        labels = smallest_reachable(reduce(DataFrame.union, more, links))
+    def joined(nodes: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        """All links and labels after a search of these trees, and the documents in their large nodes."""
+        pairs, large, crowded = _remaining_pairs(nodes, sets, labels)
+        more = [_confirm(reduce(DataFrame.union, pairs).distinct(), distinct, texts, shingle, percent, tokens)] if pairs else []
+        more = [written(found, "links") for found in more + [_block_links(members, texts, shingle, percent) for members in large]]
+        if all(found.isEmpty() for found in more):
+            return links, labels, crowded
+        every = reduce(DataFrame.union, more, links)
+        return every, smallest_reachable(every), crowded
+
+    links, labels, crowded = joined(nodes, distinct)
+    if crowded is not None and not (crowded := written(crowded, "crowded")).isEmpty():
+        trees = _further_trees(percent)
+        again = texts.join(broadcast_if_small(crowded), "id", "left_semi").mapInArrow(_signatures(shingle, trees * DEPTH, SEED + 1), schema)
+        again = written(again, "further-signatures")
+        links, labels, _ = joined(written(_roots(again, trees), "further-nodes"), again)
     copies = distinct.select(*digest, F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left")
     return signed.join(copies.select(*digest, F.coalesce("label", "first").alias("group")), digest, "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("group", "id").alias("component_id")

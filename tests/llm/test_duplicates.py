@@ -106,6 +106,16 @@ def test_large_group_of_near_copies_stays_one_group(spark):
     assert {r.id: r.component_id for r in rows} == {i: 0 if i % 3 or not i else i for i in texts}
 
 
+def test_pairs_among_many_texts_of_one_template_are_found(spark):
+    """Each text is similar enough to one other, and nearly so to all the rest."""
+    texts = {}
+    for i in range(2400):
+        words = [f"t{k}" for k in range(85)] + [f"p{i // 2}-{k}" for k in range(4)] + [f"o{i}-{k}" for k in range(11)]
+        texts[i] = " ".join(words)
+    rows = near_duplicates(table(spark, texts), shingle=1, percent=80).collect()
+    assert {r.id: r.component_id for r in rows} == {i: i - i % 2 for i in texts}
+
+
 def test_empty_tables(spark):
     empty = table(spark, {1: "x"}).limit(0)
     assert remove_repeats(empty).count() == 0
