@@ -125,8 +125,8 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of all documents and of an edited version of each, and how alike they are.
 
     The edit replaces the last third of a text by the beginning of the next document's text, in
-    descending order of ids. ``near_fingerprints`` counts the other fingerprints of the corpus
-    within three bits, for every hundredth document.
+    descending order of ids. ``near_fingerprints`` counts the other documents of the corpus
+    whose fingerprints are the same or differ in up to three bits, for every hundredth document.
     """
     documents = read_columns(spark, source_dir, "documents", "doc_id", "text")
     texts = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -143,9 +143,7 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     one = [F.max(F.when(F.col("is_edited") == e, F.col("fingerprint"))).alias(name) for e, name in ((False, "fingerprint"), (True, "edited"))]
     prints = written(prints.groupBy("id", "n_chars", "edited_sha256").agg(*one), "fingerprints")
 
-    asked = prints.where("id % 100 = 0")
-    near = simhash.within_radius(asked, prints).groupBy("fingerprint").agg(F.count("*").alias("near"))
-    near = asked.join(near, "fingerprint", "left").select("id", F.coalesce("near", F.lit(0)).alias("near_fingerprints"))
+    near = simhash.near_documents(prints.where("id % 100 = 0"), prints).withColumnRenamed("near", "near_fingerprints")
     following = prints.select(F.col("id").alias("previous"), F.col("fingerprint").alias("following"))
     result = prints.join(order.select("id", "previous"), "id").join(following, "previous").join(near, "id", "left")
 

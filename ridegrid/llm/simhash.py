@@ -84,6 +84,19 @@ def within_radius(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, b
     return asked.join(held, "at").where(distance.between(1, radius)).select("fingerprint", "neighbour").distinct()
 
 
+def near_documents(queries: DataFrame, corpus: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+    """Each ``id`` of ``queries`` with ``near``: how many other documents differ in at most ``radius`` bits.
+
+    Both inputs have the columns ``id`` and ``fingerprint``, and ``corpus`` holds the queries too.
+    Documents with the same fingerprint count each.
+    """
+    held = written(corpus.groupBy("fingerprint").agg(F.count("*").alias("documents")), "documents-by-fingerprint")
+    asked = queries.select("fingerprint").distinct()
+    pairs = within_radius(asked, held, radius, blocks).union(asked.select("fingerprint", F.col("fingerprint").alias("neighbour")))
+    near = pairs.join(held.withColumnRenamed("fingerprint", "neighbour"), "neighbour").groupBy("fingerprint").agg(F.sum("documents").alias("near"))
+    return queries.join(near, "fingerprint").select("id", (F.col("near") - 1).alias("near"))
+
+
 def with_previous(documents: DataFrame) -> DataFrame:
     """Each ``id`` with ``previous``, the next smaller one; the smallest is followed by the largest.
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridegrid.llm import simhash
+from ridegrid.llm import jobs, simhash
 from ridegrid.llm.nearest import hadamard, nearest_vectors
 
 
@@ -74,6 +74,20 @@ def test_all_fingerprints_within_the_radius_are_found(spark):
     assert got == {(a, b) for a in values for b in values if 1 <= ((a ^ b) & (2**64 - 1)).bit_count() <= 3}
 
 
+def test_near_documents_count_those_with_the_same_fingerprint(spark):
+    prints = {0: 0, 1: 0, 2: 0, 3: 7, 4: 7, 5: 15, 6: -1, 7: 1 << 40}
+    rows = spark.createDataFrame(list(prints.items()), "id bigint, fingerprint bigint")
+    found = {r.id: r.near for r in simhash.near_documents(rows.where("id != 2"), rows).collect()}
+    assert found == {0: 5, 1: 5, 3: 5, 4: 5, 5: 2, 6: 0, 7: 3}
+
+
+def test_fingerprinted_copies_are_near_each_other(spark, tmp_path):
+    texts = [(0, "one text " * 30), (1, "one text " * 30), (100, "quite another story of its own")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.near_fingerprints for r in jobs.fingerprint_documents(spark, str(tmp_path)).collect()}
+    assert found == {0: 1, 1: None, 100: 0}
+
+
 def test_previous_ids_wrap_around(spark):
     ids = [5, -3, 10**12, 7, 0]
     found = {r.id: r.previous for r in simhash.with_previous(spark.createDataFrame([(i,) for i in ids], "id bigint")).collect()}
