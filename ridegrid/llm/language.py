@@ -22,7 +22,7 @@ from ridegrid.llm.words import slices, words_of
 
 # The model is fitted on at most this many texts of each language, taken by a hash of the id.
 TEXTS_PER_LANGUAGE = 1500
-# Runs of letters longer than this are read in parts of this length.
+# Probabilities of longer runs of letters are rescaled every so many letters, or they would vanish.
 PART = 32
 SMOOTHING = 0.1
 REMEMBERED_WORDS = 500_000
@@ -77,7 +77,7 @@ class PieceModel:
         return {**self.__dict__, "_slots": {}, "_scores": None}
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word (at most ``PART`` letters) in each language."""
+        """Log probability of each word in each language, for words of about ``PART`` letters at most."""
         words = [_WORD_START + w for w in words]
         sizes = np.array([len(w) for w in words])
         order = np.argsort(-sizes, kind="stable")
@@ -98,6 +98,28 @@ class PieceModel:
                 forward[end, rows] += forward[start, rows] * self.probability[own[hit]]
         return np.log(forward[sizes, np.arange(len(words))])
 
+    def long_word_score(self, word: str) -> np.ndarray:
+        """Log probability in each language of a word of any length."""
+        word = _WORD_START + word
+        limit, unknown = max(map(len, self.pieces), default=1), len(self.pieces)
+        # The sums for the last ``limit`` ends, each at its end modulo ``limit``.
+        forward = np.zeros((limit, len(self.languages)))
+        forward[0] = 1
+        scale = np.zeros(len(self.languages))
+        for end in range(1, len(word) + 1):
+            starts, own = [], []
+            for start in range(max(0, end - limit), end):
+                piece = self.pieces.get(word[start:end], unknown if start == end - 1 else -1)
+                if piece >= 0:
+                    starts.append(start % limit)
+                    own.append(piece)
+            latest = (forward[starts] * self.probability[own]).sum(axis=0)
+            forward[end % limit] = latest
+            if end % PART == 0:
+                scale += np.log(latest)
+                forward /= latest
+        return scale + np.log(forward[len(word) % limit])
+
     def text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each text in each language, and its number of words."""
         words = words_of(letters_only(texts))
@@ -107,11 +129,15 @@ class PieceModel:
         new = [i for i, h in enumerate(distinct.tolist()) if h not in self._slots]
         raw = words.data.tobytes()
         own = [raw[words.starts[first[i]] : words.ends[first[i]]].decode() for i in new]
-        parts = [w[k : k + PART] for w in own for k in range(0, len(w), PART)]
-        if parts:
-            starts = np.cumsum([0, *(-(-len(w) // PART) for w in own[:-1])])
+        if own:
             begin = len(self._slots)
-            self._scores[begin : begin + len(new)] = np.add.reduceat(self.word_scores(parts), starts, axis=0)
+            long = np.array([len(w) > PART for w in own])
+            scores = np.empty((len(own), len(self.languages)))
+            if not long.all():
+                scores[~long] = self.word_scores([w for w in own if len(w) <= PART])
+            for i in np.flatnonzero(long):
+                scores[i] = self.long_word_score(own[i])
+            self._scores[begin : begin + len(new)] = scores
             self._slots.update(zip(distinct[new].tolist(), range(begin, begin + len(new))))
         slots = np.array([self._slots[h] for h in distinct.tolist()], dtype=np.int64)
         scores = self._scores[slots[which]] if len(which) else np.empty((0, len(self.languages)))

@@ -71,6 +71,11 @@ def test_word_probability_sums_all_segmentations():
         assert np.allclose(model.word_scores([word])[0], np.log(total))
     twice, _ = model.text_scores(pa.array(["abba, ABBA!", "abba"]))
     assert np.allclose(twice[0], 2 * twice[1])
+    # Long runs of letters are one word too, however small their probability.
+    long = ["abbacab" * 5, "ab" * 32, "b" * 33]
+    assert np.allclose(model.text_scores(pa.array(long))[0], model.word_scores(long))
+    longer, _ = model.text_scores(pa.array(["ab" * 5000, "ab" * 10000, "ab" * 15000]))
+    assert np.isfinite(longer).all() and np.allclose(longer[2] - longer[1], longer[1] - longer[0])
 
 
 def test_language_of_held_out_documents(spark):
