@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.llm import archives, language, packing, quality, simhash
+from ridegrid.llm.audit import audit_filters
+from ridegrid.llm.extraction import extract_text
 from ridegrid.llm.mixing import mix_sources
 from ridegrid.llm.neardups import near_duplicates
 from ridegrid.llm.nearest import nearest_vectors
@@ -160,3 +162,15 @@ def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         simhash.likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
         "near_fingerprints",
     )
+
+
+def audit_text_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application."""
+    documents = read_columns(spark, source_dir, "documents", "doc_id", "text", "source")
+    return audit_filters(documents, read_columns(spark, source_dir, "labels", "doc_id", "quality", "toxic"))
+
+
+def extract_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts and markup."""
+    pages = read_columns(spark, source_dir, "pages", "page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
