@@ -20,10 +20,9 @@ def file_month(path: Column | str) -> Column:
     return F.nullif(F.regexp_extract(c, _FILE_PATTERN, 2), F.lit(""))
 
 
-def versioned_key(prefix: Column | str, version: Column | str, month: Column | str) -> Column:
-    """``<prefix><version>/YYYY-MM.csv``, the landing key of a staged monthly file."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in (prefix, version, month)]
-    return F.format_string("%s%s/%s.csv", *cols)
+def versioned_key(feed: Column | str, version: Column | str, month: Column | str) -> Column:
+    """``<feed>_tripdata_<version>/YYYY-MM``, where a monthly file is landed."""
+    return F.format_string("%s_tripdata_%s/%s", *[F.col(c) if isinstance(c, str) else c for c in (feed, version, month)])
 
 
 def strip_header(header: Column | str) -> Column:

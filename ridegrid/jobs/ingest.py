@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.functions.text import file_feed, file_month
+from ridegrid.functions.text import file_feed, file_month, versioned_key
 from ridegrid.jobs.common import TripSources
 from ridegrid.operators.conform import conform, layout_of
 from ridegrid.operators.setops import union_all, union_distinct
@@ -17,7 +18,7 @@ from ridegrid.plans.curate import with_zones
 from ridegrid.plans.merge import tagged_trips
 from ridegrid.session import fresh_dir
 from ridegrid.settings import CATEGORIES, FHV, GREEN, YELLOW
-from ridegrid.sources.files import in_feed_years
+from ridegrid.sources.files import CSV_FORMAT, FILES_AT_ONCE, file_listing, holds_line_breaks, in_feed_years, read_raw
 from ridegrid.sources.sinks import write_curated
 from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, RAW_TRIP_TABLES, ZONE_SHAPES, table_path
 
@@ -25,6 +26,8 @@ from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW,
 PLACE = ("feed", "schema_version", "file_month")
 # First and last year of each feed's files.
 FEED_YEARS = {feed: (int(first[:4]), int(last[:4])) for feed, (first, last) in ingest.FEED_RANGES.items()}
+# Rows of one landed CSV file at most. Several files can be read at once even where fields hold line breaks.
+LANDED_ROWS = 5_000_000
 CATEGORY_OF_FEED = {"fhv": FHV, "fhvhv": FHV, "green": GREEN, "yellow": YELLOW}
 
 
@@ -94,7 +97,8 @@ def _land(src: TripSources, manifest: DataFrame, target: str) -> dict[str, DataF
             F.coalesce(F.col("_month"), file_month("src_file")).alias("file_month"),
         )
         (
-            placed.repartition(*PLACE)
+            # Months are gathered in few files, but a large month is split among tasks.
+            placed.hint("rebalance", *PLACE)
             .write.partitionBy(*PLACE)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -144,11 +148,73 @@ def curate_staged_versions(
             numbers = [v["schema_version"] for v in versions if (v["feed"], v["layout"]) == (feed, kind)]
             part = rows.where((F.col("feed") == feed) & F.col("schema_version").isin(numbers))
             sources[category].append(conform(part, layout_of(category, kind)))
+    return _write_categories(src, sources, target)
+
+
+def _write_categories(src: TripSources, sources: dict[str, list[DataFrame]], target: str, mode: str = "errorifexists") -> DataFrame:
+    """Curate each category's conformed trips and write its table; returns all of them, tagged.
+
+    With the zone shapes beside them, ``target`` then serves as a source folder of the reports.
+    """
     tables = {}
     for category, name in ((FHV, CURATED_FHV), (GREEN, CURATED_GREEN), (YELLOW, CURATED_YELLOW)):
-        parts = sources[category] or [conform(src.table(RAW_TRIP_TABLES[0]).limit(0), layout_of(category, "zone_ids"))]
+        parts = sources[category] or [conform(src.spark.createDataFrame([], "none string"), layout_of(category, "zone_ids"))]
         curated = with_zones(union_distinct(*parts), src.zone_table, category != FHV, src.zones_broadcastable)
-        write_curated(curated, table_path(target, name))
-        tables[category] = spark.read.schema(curated.schema).parquet(table_path(target, name))
-    write_curated(src.zone_shapes, table_path(target, ZONE_SHAPES))
+        write_curated(curated, table_path(target, name), mode)
+        tables[category] = src.spark.read.schema(curated.schema).parquet(table_path(target, name))
+    write_curated(src.zone_shapes, table_path(target, ZONE_SHAPES), mode)
     return tagged_trips(tables[FHV], tables[GREEN], tables[YELLOW])
+
+
+def _land_files(spark: SparkSession, manifest: DataFrame, target: str) -> dict[tuple[str, int], DataFrame]:
+    """Land each month's files as CSV under ``<feed>_tripdata_<version>/YYYY-MM``; returns the rows of each version.
+
+    Landing a month again replaces its folder. Only the folders that the manifest names are read, so
+    months that earlier landings left elsewhere do not count.
+    """
+    place = versioned_key("feed", "schema_version", "month")
+    months = manifest.groupBy("feed", "schema_version", place.alias("place")).agg(F.collect_list("path").alias("paths")).collect()
+    landed = {}
+    for version in {(month["feed"], month["schema_version"]) for month in months}:
+        own = [month for month in months if (month["feed"], month["schema_version"]) == version]
+        paths = [path for month in own for path in month["paths"]]
+        line_breaks = holds_line_breaks(spark, paths)
+        schema = read_raw(spark, paths).schema
+
+        def land(month) -> str:
+            rows = read_raw(spark, month["paths"], schema, line_breaks)
+            folder = f"{target}/{month['place']}"
+            rows.write.options(**CSV_FORMAT).option("maxRecordsPerFile", LANDED_ROWS).mode("overwrite").csv(folder)
+            return folder
+
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            rows = read_raw(spark, list(pool.map(land, own)), schema, line_breaks)
+        landed[version] = rows.toDF(*[name.strip().lower() for name in rows.columns])
+    return landed
+
+
+def curate_csv_files(
+    spark: SparkSession, files_dir: str, source_dir: str, target: str | None = None, feeds: Mapping[str, tuple[int, int]] | None = None
+) -> DataFrame:
+    """From a folder of monthly ``<feed>_tripdata_YYYY-MM.csv`` files to curated trips.
+
+    The files are found, versioned by their header lines, landed by version and month, and curated by
+    the layout that each version's header shows: ``tpep_`` columns are yellow trips, ``lpep_`` columns
+    green ones, all others for-hire trips. ``source_dir`` holds the zone shapes. ``target`` gets the
+    manifest, the report of schema changes, the landed files and one table for each category; running
+    the job again replaces them. Returns all curated trips, tagged by category.
+    """
+    src = TripSources(spark, source_dir)
+    target = target or fresh_dir(spark, "csv-files")
+    ingest.assign_schema_versions(file_listing(spark, files_dir, feeds)).write.mode("overwrite").parquet(f"{target}/manifest")
+    manifest = spark.read.parquet(f"{target}/manifest")
+    changes = ingest.schema_changes(manifest)
+    changes.write.mode("overwrite").parquet(f"{target}/schema_changes")
+    kinds = ingest.version_layouts(changes, ingest.version_columns(changes)).join(changes, ["feed", "schema_version"])
+    landed = _land_files(spark, manifest, f"{target}/landed")
+    sources: dict[str, list[DataFrame]] = {category: [] for category in CATEGORIES}
+    for version in kinds.select("feed", "schema_version", "layout", F.lower("header").alias("header")).collect():
+        category = YELLOW if "tpep_" in version["header"] else GREEN if "lpep_" in version["header"] else FHV
+        rows = landed[version["feed"], version["schema_version"]]
+        sources[category].append(conform(rows, layout_of(category, version["layout"])))
+    return _write_categories(src, sources, target, "overwrite")

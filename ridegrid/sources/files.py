@@ -7,20 +7,26 @@ size_bytes, last_modified``) straight from a folder of ``<feed>_tripdata_YYYY-MM
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridegrid.functions.text import file_feed, file_month
 
+# Small jobs over single files that run at the same time.
+FILES_AT_ONCE = 8
+# How monthly files are read and landed: text is kept as it is, blanks around it included.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def list_monthly_files(spark: SparkSession, root: str, glob: str = "*_tripdata_*.csv") -> DataFrame:
     """``path, feed, file_month, size_bytes, last_modified`` of every monthly file under ``root``.
 
     Only file metadata is read (the ``content`` column is never selected, so Spark does not
-    open the files); months without a file simply have no row. Spark's file sources skip
-    zero-byte files, so an empty monthly file is not listed here either.
+    open the files); months without a file simply have no row, and neither do files whose name has
+    no month. Spark's file sources skip zero-byte files, so an empty monthly file is not listed here either.
     """
     listed = (
         spark.read.format("binaryFile")
@@ -35,16 +41,22 @@ def list_monthly_files(spark: SparkSession, root: str, glob: str = "*_tripdata_*
         file_month("path").alias("file_month"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
-    )
+    ).where("file_month is not null")
 
 
 def read_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``path, header``: the first line of each file. Empty files have no line and so no row.
 
-    Each file is read only as far as its first line.
+    A large file is read in splits, whose first lines arrive in any order, so only the split at byte 0
+    counts. One small task for each file stops at its first line; a few of them run at once.
     """
-    firsts = [spark.read.text(path).limit(1).select(F.lit(path).alias("path"), F.col("value").alias("header")) for path in paths]
-    return reduce(DataFrame.union, firsts) if firsts else spark.createDataFrame([], "path string, header string")
+
+    def first_line(path: str) -> tuple[str, str] | None:
+        row = spark.read.text(path).where("_metadata.file_block_start = 0").select("value").first()
+        return row and (path, row["value"])
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return spark.createDataFrame([r for r in pool.map(first_line, paths) if r], "path string, header string")
 
 
 def file_listing(
@@ -73,13 +85,21 @@ def in_feed_years(files: DataFrame, feeds: Mapping[str, tuple[int, int]]) -> Dat
     return files.where(wanted)
 
 
-def read_raw(spark: SparkSession, paths: Sequence[str] | str, schema: str | None = None) -> DataFrame:
+def holds_line_breaks(spark: SparkSession, paths: Sequence[str] | str) -> bool:
+    """Whether a field of these CSV files holds a line break: then some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+
+
+def read_raw(spark: SparkSession, paths: Sequence[str] | str, schema: StructType | str | None = None, line_breaks: bool = False) -> DataFrame:
     """Read one schema version of raw CSV files, binding columns by header name.
 
     ``enforceSchema`` is off, so a file whose header disagrees with the given schema fails
     instead of silently binding values by position. Without a schema every column is text.
+    An empty field is NULL, and a quote within a quoted field is doubled. Files whose fields hold
+    ``line_breaks`` cannot be split, so each is read by one task.
     """
-    reader = spark.read.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_FORMAT).option("enforceSchema", False).option("mode", "PERMISSIVE").option("multiLine", line_breaks)
     if schema:
         reader = reader.schema(schema)
     return reader.csv(paths)
