@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.jobs.common import TripSources
-from ridegrid.plans import demand, forecast, gap
+from ridegrid.plans import demand, forecast, gap, reconcile, zones
 from ridegrid.session import checkpoint_root, fresh_dir
 
 
@@ -46,3 +46,17 @@ def trained_demand_forecast(spark: SparkSession, source_dir: str, target: str |
 def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Errors of the 10-minute demand forecasts per location, beside that of always forecasting 0."""
     return forecast.forecast_accuracy(demand.zone_demand_10min(TripSources(spark, source_dir).trips))
+
+
+def reconciled_demand_forecast(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Next-day pickups of locations, boroughs and the city, made to add up.
+
+    The forecasts are written to ``<target>/forecasts`` and their mean absolute errors per level to ``<target>/errors``.
+    """
+    src = TripSources(spark, source_dir)
+    target = target or fresh_dir(spark, "reconciled-forecasts")
+    reconciled_demand = reconcile.reconciled_demand_forecast(src.trips, zones.unique_zone_lookup(src.zone_table))
+    reconciled_demand.write.parquet(f"{target}/forecasts")
+    forecasts = spark.read.schema(reconciled_demand.schema).parquet(f"{target}/forecasts")
+    reconcile.forecast_errors(forecasts).write.parquet(f"{target}/errors")
+    return forecasts

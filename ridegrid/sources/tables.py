@@ -18,6 +18,7 @@ RAW_TRIP_TABLES = (
 )
 ZONE_SHAPES = "zone_shapes"
 ZONE_ARCHIVES = "zone_archives"
+ZONE_MAPS = "zone_maps"
 # The curated tables, where a folder holds them ready-made.
 CURATED_FHV, CURATED_GREEN, CURATED_YELLOW = "curated_fhv", "curated_green", "curated_yellow"
 # Validated tables keep their bad rows in a partition of this name, which batch reads leave out.
