@@ -16,6 +16,7 @@ from ridegrid.session import fresh_dir, prepare
 from ridegrid.settings import FHV, GREEN, YELLOW
 from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, QUARANTINED, RAW_TRIP_TABLES, stream_table, table_path
 from ridegrid.streaming import live
+from ridegrid.streaming.alerts import gap_alerts
 from ridegrid.streaming.merge import start_incremental_merge
 from ridegrid.streaming.sinks import batch_writer, latest_rows
 from ridegrid.streaming.validate import route_batch
@@ -57,6 +58,20 @@ def stream_zone_gap(spark: SparkSession, source_dir: str, work_dir: str | None =
     return union_all(*parts)
 
 
+def stream_gap_alerts(
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None, least_days: int = 3, least_gap: int = 1
+) -> DataFrame:
+    """One alert per location and run of days on each of which it lost vehicles.
+
+    Drop-offs outside the analysis years cannot add to an episode, so only events within them are followed.
+    """
+    prepare(spark)
+    work_dir = work_dir or fresh_dir(spark, "stream-gap-alerts")
+    events = live.gap_event_stream(spark, source_dir, ZONE_ID_TABLES, "30 minutes", max_files_per_trigger)
+    _run_update_stream(gap_alerts(events, least_days, least_gap), work_dir)
+    return latest_rows(spark, f"{work_dir}/updates", ["locationid", "first_day"], ["last_day", "days", "vehicles"]).where("days > 0")
+
+
 def stream_zone_demand_batches(spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Pickups and late rows per raw table, location and 10-minute bucket, from monthly batches.
 

@@ -182,3 +182,12 @@ FROM events GROUP BY ALL"""
 
 STREAM_CATEGORY_DAILY_SQL = _raw_events_sql(_ALL_RAW, False) + """
 SELECT Category, CAST(pickup_time AS DATE) AS pickup_date, COUNT(*) AS pickups FROM trips GROUP BY ALL"""
+
+STREAM_GAP_ALERTS_SQL = STREAM_ZONE_GAP_SQL.partition("\nSELECT locationid")[0] + """
+, daily AS (
+  SELECT locationid, CAST(t AS DATE) AS day, SUM(p) - SUM(d) AS gap FROM events GROUP BY ALL HAVING SUM(p) - SUM(d) >= 1
+), runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY locationid ORDER BY day) AS INTEGER) AS run FROM daily
+)
+SELECT locationid, MIN(day) AS first_day, MAX(day) AS last_day, COUNT(*) AS days, SUM(gap)::BIGINT AS vehicles
+FROM runs GROUP BY locationid, run HAVING COUNT(*) >= 3"""

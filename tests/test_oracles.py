@@ -69,6 +69,7 @@ CASES = {
     "stream_zone_demand": (streams.stream_zone_demand, live_sql.STREAM_ZONE_DEMAND_SQL),
     "stream_zone_gap": (streams.stream_zone_gap, live_sql.STREAM_ZONE_GAP_SQL),
     "stream_category_daily": (streams.stream_category_daily, live_sql.STREAM_CATEGORY_DAILY_SQL),
+    "stream_gap_alerts": (streams.stream_gap_alerts, live_sql.STREAM_GAP_ALERTS_SQL),
     "stream_validate_trips": (streams.stream_validate_trips, quality_sql.QUARANTINE_BAD_TRIPS_SQL),
     "ad_hoc_sql": (catalog.ad_hoc_sql, merge_sql.AD_HOC_SQL_SQL),
 }

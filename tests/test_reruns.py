@@ -176,3 +176,27 @@ def test_registered_tables_are_external(spark):
     with pytest.raises(ValueError):
         register_parquet_table(spark, "held", "own", f"{data_dir('sf0.001')}/zone_shapes.parquet")
     assert spark.table("held.own").count() == 3
+
+
+def test_one_alert_per_episode_also_after_a_restart(spark):
+    def day(month, day, pickups, hour=10):
+        # Vehicles leave location 1 for location 2.
+        return [{"lpep_pickup_datetime": f"2019-{month:02d}-{day:02d} {hour}:00:{i:02d}", "lpep_dropoff_datetime": f"2019-{month:02d}-{day:02d} {hour}:30:00", "pulocationid": 1, "dolocationid": 2, "src_file": "f"} for i in range(pickups)]
+
+    folder, work = write_source(spark, fresh(), green_zone_trips=day(1, 1, 2) + day(1, 2, 1)), fresh("alerts-")
+    schema = spark.read.parquet(f"{folder}/green_zone_trips.parquet").schema
+
+    def alerts():
+        return [(str(r.first_day), str(r.last_day), r.days, r.vehicles) for r in streams.stream_gap_alerts(spark, folder, work).orderBy("first_day").collect()]
+
+    def arrive(rows):
+        time.sleep(1.1)  # arrivals are told apart by their files' times
+        spark.createDataFrame([{f.name: r.get(f.name) for f in schema.fields} for r in rows], schema).coalesce(1).write.mode("append").parquet(f"{folder}/green_zone_trips.parquet")
+
+    assert alerts() == []
+    arrive(day(1, 3, 3))
+    assert alerts() == [("2019-01-01", "2019-01-03", 3, 6)]
+    arrive(day(1, 4, 1) + day(2, 1, 1))
+    assert alerts() == alerts() == [("2019-01-01", "2019-01-04", 4, 7)]
+    arrive(day(2, 2, 1) + day(2, 3, 1))
+    assert alerts() == [("2019-01-01", "2019-01-04", 4, 7), ("2019-02-01", "2019-02-03", 3, 3)]
