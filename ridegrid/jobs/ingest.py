@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.text import file_feed, file_month, versioned_key
 from ridegrid.jobs.common import TripSources
-from ridegrid.operators.conform import conform, layout_of
+from ridegrid.operators.conform import TRIP_COLUMNS, conform, layout_of
 from ridegrid.operators.setops import union_all, union_distinct
 from ridegrid.operators.sizing import broadcast_if_small
-from ridegrid.plans import ingest, quality
-from ridegrid.plans.curate import with_zones
+from ridegrid.plans import ingest, matching, quality
+from ridegrid.plans.curate import FHV_SOURCES, GREEN_SOURCES, YELLOW_SOURCES, with_zones
 from ridegrid.plans.merge import tagged_trips
 from ridegrid.session import fresh_dir
 from ridegrid.settings import CATEGORIES, FHV, GREEN, YELLOW
@@ -218,3 +218,25 @@ def curate_csv_files(
         rows = landed[version["feed"], version["schema_version"]]
         sources[category].append(conform(rows, layout_of(category, version["layout"])))
     return _write_categories(src, sources, target, "overwrite")
+
+
+def match_unknown_layouts(spark: SparkSession, source_dir: str, unknown: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Which trip column each column of an undescribed raw table holds, and which matches are doubtful.
+
+    ``unknown`` names the tables to match. Without it, each raw trip table in turn is treated as unknown and matched
+    against the other ones, which shows how far the matches can be trusted.
+    """
+    src = TripSources(spark, source_dir)
+    layouts = dict((*FHV_SOURCES, *GREEN_SOURCES, *YELLOW_SOURCES))
+    known = {name: matching.profiles(src.table(name)) for name in layouts}
+    new = known if unknown is None else {name: matching.profiles(rows) for name, rows in unknown.items()}
+    matches = []
+    for name, columns in new.items():
+        examples: dict[str, list[matching.Profile]] = {trip: [] for trip in TRIP_COLUMNS}
+        for other, layout in layouts.items():
+            described = matching.described_columns(layout) if other != name else {}
+            for profile in known[other]:
+                if profile.column.lower() in described:
+                    examples[described[profile.column.lower()]].append(profile)
+        matches += [(name, *match) for match in matching.match_columns(columns, examples)]
+    return spark.createDataFrame(matches, matching.MATCHES)
