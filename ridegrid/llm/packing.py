@@ -11,12 +11,15 @@ input (fewer than k for each class), and are packed together, longest first.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +29,33 @@ from ridegrid.llm.words import slices
 SEQUENCE = 4096
 # A piece may fall short of its class's share by this part of it; otherwise it is cut once more.
 SLACK = 1 / 32
-# Distinct words whose token ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+# Distinct words and parts of words whose token ids a worker remembers.
+REMEMBERED = 400_000
 ROWS_PER_CELL = 100_000
 
 
+# Where the tokenizer cuts words in lower case: endings after an apostrophe, letters, single digits, other
+# signs. Words are joined by zeros.
+_PARTS = regex.compile(r"\0|'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}|[^\s\p{L}\p{N}\0]+")
+# Byte-level models write every byte as a visible character: most printable ones as themselves, the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_AS_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _VISIBLE)}
+# Stands between words among token ids, which are smaller.
+_BETWEEN = b"\xff" * 4
+
+
+def _forget(known: dict) -> None:
+    """Beyond the limit, drop the older half."""
+    if len(known) > REMEMBERED:
+        for key in list(islice(known, len(known) - REMEMBERED // 2)):
+            del known[key]
+
+
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join tokens across white space.
+    """Token ids of whole texts, for tokenizers that cut words by ``_PARTS`` and never join tokens across them.
 
-    Each distinct word is tokenized once and remembered, up to a fixed number of words.
+    Texts hold many distinct words, but these share most of their parts. So words are remembered, and
+    the parts of new words as well; only new parts reach the tokenizer's model.
     """
 
     def __init__(self, path: str):
@@ -42,19 +63,39 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[bytes, bytes] = {}
+        self._words: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of words without zeros and special tokens."""
+        text = b"\0".join(words).decode("utf-8", "replace")
+        if not text.isascii():
+            text = self._tokenizer.normalizer.normalize_str(text)
+        parts = _PARTS.findall(text)
+        known, tokenize = self._parts, self._tokenizer.model.tokenize
+        ids = {part: known.get(part) for part in set(parts)}
+        for part in [part for part, own in ids.items() if own is None]:
+            visible = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(_AS_CHARACTERS)
+            ids[part] = known[part] = array("I", [token.id for token in tokenize(visible)]).tobytes()
+        _forget(known)
+        ids["\0"] = _BETWEEN
+        return b"".join(map(ids.__getitem__, parts)).split(_BETWEEN)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         # The vocabulary is lower case; only the names of special tokens must keep their case.
         split = [((t or b"") if b"<|" in (t or b"") else (t or b"").lower()).split() for t in texts]
         distinct = set().union(*split)
-        new = [w for w in distinct if w not in self._ids]
-        if len(self._ids) + len(new) > REMEMBERED_WORDS:
-            self._ids = {w: self._ids[w] for w in distinct if w in self._ids}
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self._ids.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        new = distinct.difference(self._words)
+        whole = [word for word in new if b"<|" in word or b"\0" in word]
+        new = list(new.difference(whole))
+        known = self._words
+        known.update(zip(new, self._encode_words(new)) if new else ())
+        for word in whole:
+            known[word] = array("I", self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        result = [b"".join(map(known.__getitem__, words)) for words in split]
+        _forget(known)
+        return result
 
 
 @lru_cache(maxsize=2)
