@@ -145,17 +145,20 @@ def _further_trees(percent: int) -> int:
 
 
 def _roots(sets: DataFrame, trees: int) -> DataFrame:
-    """The first node of each document in each tree."""
-    roots = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.xxhash64(t, F.element_at("tokens", t * DEPTH + 1)))
-    return sets.select("id", F.posexplode(roots).alias("tree", "node"))
+    """The first node of each document in each tree, and the rest of its path there."""
 
+    def root(t: Column) -> Column:
+        return F.struct(F.xxhash64(t, F.element_at("tokens", t * DEPTH + 1)).alias("node"), F.slice("tokens", t * DEPTH + 2, DEPTH - 1).alias("path"))
 
-def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], list[DataFrame], DataFrame | None]:
+    return sets.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), root)))
+
+
+def _remaining_pairs(nodes: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], list[DataFrame], DataFrame | None]:
     """What may still link different groups: pairs from small nodes, and the members of nodes that stay large.
 
     The third result has the ids of all documents whose first node is large, if there may be any.
     """
-    members = nodes.join(labels, "id", "left").select("id", "tree", "node", F.coalesce("label", "id").alias("label"))
+    members = nodes.join(labels, "id", "left").select("id", "node", "path", F.coalesce("label", "id").alias("label"))
     pairs, large, crowded = [], [], None
     for level in range(1, DEPTH + 1):
         open_nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -170,9 +173,6 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame, labels: DataFrame) -> tu
         members = members.where(F.col("size") > SMALL_NODE)
         if level == 1:
             crowded = members.select("id").distinct()
-            # The rest of each tree's path, fetched once for all levels.
-            path = F.slice("tokens", F.col("tree") * DEPTH + 2, DEPTH - 1)
-            members = members.join(sets.select("id", "tokens"), "id").select(*members.columns, path.alias("path"))
         if level == DEPTH:
             large.append(members)
         else:
@@ -207,15 +207,34 @@ def _links_within(percent: int):
     return run
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    """Deal the members of each large node into cells, so that any two of different groups meet in one.
+
+    The largest group of a node never meets itself: its blocks meet those of all other documents, and
+    these meet each other. So a group of near copies that shares its node with a few others is hardly copied.
+    """
+    groups = members.groupBy("node", "label").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("node").agg(F.max_by("label", F.struct("n", "label")).alias("top"), F.max("n").alias("n_top"))
+    dealt = members.join(written(largest, "largest-groups"), "node")
+    is_top = F.col("label") == F.col("top")
+    tops, others = F.ceil(F.col("n_top") / BLOCK).cast("int"), F.ceil((F.col("size") - F.col("n_top")) / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.when(is_top, tops).otherwise(others)).cast("int")
+
+    def cell(first: Column, second: Column) -> Column:
+        return F.struct(first.alias("first"), second.alias("second"))
+
+    # Blocks of the largest group have negative numbers.
+    with_tops = F.transform(F.sequence(F.lit(1), tops), lambda t: cell(-t, own))
+    with_others = F.transform(F.sequence(F.lit(0), others - 1), lambda o: cell(F.least(own, o), F.greatest(own, o)))
+    cells = F.when(is_top, F.transform(F.sequence(F.lit(0), others - 1), lambda o: cell(-own - 1, o))).otherwise(F.concat(with_tops, with_others))
+    return dealt.select("id", "label", "node", F.inline(cells))
+
+
 def _block_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between groups within large nodes, each cut into blocks that meet pairwise."""
     involved = written(members.select("id").distinct(), "involved")
     full = texts.join(broadcast_if_small(involved), "id", "left_semi").mapInArrow(_sets(size), "id bigint, shingles array<bigint>")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    placed = members.select("id", "label", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    placed = placed.select("id", "label", "node", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
-    return placed.join(full, "id").groupBy("node", "first", "second").applyInArrow(_links_within(percent), "a bigint, b bigint").distinct()
+    return _cells(members).join(full, "id").groupBy("node", "first", "second").applyInArrow(_links_within(percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicates(
@@ -247,9 +266,9 @@ def near_duplicates(
     links = written(_confirm(first_pairs, distinct, texts, shingle, percent, tokens), "links")
     labels = smallest_reachable(links)
 
-    def joined(nodes: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    def joined(nodes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """All links and labels after a search of these trees, and the documents in their large nodes."""
-        pairs, large, crowded = _remaining_pairs(nodes, sets, labels)
+        pairs, large, crowded = _remaining_pairs(nodes, labels)
         more = [_confirm(reduce(DataFrame.union, pairs).distinct(), distinct, texts, shingle, percent, tokens)] if pairs else []
         more = [written(found, "links") for found in more + [_block_links(members, texts, shingle, percent) for members in large]]
         if all(found.isEmpty() for found in more):
@@ -257,12 +276,12 @@ def near_duplicates(
         every = reduce(DataFrame.union, more, links)
         return every, smallest_reachable(every), crowded
 
-    links, labels, crowded = joined(nodes, distinct)
+    links, labels, crowded = joined(nodes)
     if crowded is not None and not (crowded := written(crowded, "crowded")).isEmpty():
         trees = _further_trees(percent)
         again = texts.join(broadcast_if_small(crowded), "id", "left_semi").mapInArrow(_signatures(shingle, trees * DEPTH, SEED + 1), schema)
         again = written(again, "further-signatures")
-        links, labels, _ = joined(written(_roots(again, trees), "further-nodes"), again)
+        links, labels, _ = joined(written(_roots(again, trees), "further-nodes"))
     copies = distinct.select(*digest, F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left")
     return signed.join(copies.select(*digest, F.coalesce("label", "first").alias("group")), digest, "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("group", "id").alias("component_id")
