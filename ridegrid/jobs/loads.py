@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.functions.text import file_month
-from ridegrid.functions.timeparse import date_parts, in_years
+from ridegrid.functions.timeparse import date_parts, in_years, month_text
 from ridegrid.jobs.common import TripSources
 from ridegrid.operators.conform import TRIP_COLUMNS, conform
 from ridegrid.operators.setops import union_all
@@ -19,6 +19,7 @@ from ridegrid.sources.tables import has_table, table_path
 
 SOURCES = {FHV: plans.FHV_SOURCES, GREEN: plans.GREEN_SOURCES, YELLOW: plans.YELLOW_SOURCES}
 LOG = "load_log"
+LOG_SCHEMA = "Category string, file_month string, raw_rows bigint, curated_rows bigint, merged_rows bigint"
 
 
 def _rows_of_months(src: TripSources, months: list[str]) -> DataFrame:
@@ -42,11 +43,15 @@ def _load(src: TripSources, months: list[str], number: int, target: str) -> None
     # For-hire trips have no distance, so the column is NULL there and all categories fit one table.
     firsts = raw.groupBy("Category", *TRIP_COLUMNS).agg(F.min("file_month").alias("file_month"))
     new = plans.with_zones(firsts, src.zone_table, True, src.zones_broadcastable, "Category", "file_month")
+    new = new.withColumn("pickup_month", month_text("pickup_datetime"))
     if number:
-        saved = spark.read.schema(new.schema).parquet(*[f"{target}/curated/load={i}" for i in range(number)])
+        # Equal rows have equal pickups, so only the saved months that this load touches are read.
+        months = [r[0] for r in raw.select(month_text("pickup_datetime")).distinct().collect()]
+        touched = F.col("pickup_month").isin([m for m in months if m]) | (F.col("pickup_month").isNull() & F.lit(None in months))
+        saved = union_all(*[spark.read.schema(new.schema).parquet(f"{target}/curated/load={i}") for i in range(number)]).where(touched)
         same = [new[c].eqNullSafe(saved[c]) for c in TAGGED_COLUMNS]
         new = new.join(saved, same, "left_anti")
-    new.write.mode("overwrite").parquet(f"{target}/curated/load={number}")
+    new.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(f"{target}/curated/load={number}")
     new = spark.read.schema(new.schema).parquet(f"{target}/curated/load={number}")
 
     merged = new.where(in_years("pickup_datetime")).select("Category", "pickup_datetime", "pickup_zone", *date_parts("pickup_datetime"))
@@ -61,7 +66,7 @@ def _load(src: TripSources, months: list[str], number: int, target: str) -> None
 def load_monthly_files(spark: SparkSession, source_dir: str, target: str | None = None, months_per_load: int = 36) -> DataFrame:
     """Load the file months that are not in the saved tables yet, in order; returns the load log.
 
-    ``target`` holds the curated table (``curated``), the merged pickups by day (``merged``) and
+    ``target`` holds the curated table by pickup month (``curated``), the merged pickups by day (``merged``) and
     the log. Months already in the log are skipped, and earlier months are never curated again:
     new rows are compared with the saved ones.
     """
@@ -78,4 +83,4 @@ def load_monthly_files(spark: SparkSession, source_dir: str, target: str | None
         _load(src, waiting[start : start + months_per_load], number, target)
         logs.append(table_path(f"{target}/{LOG}", str(number)))
         number += 1
-    return spark.read.parquet(*logs)
+    return spark.read.schema(LOG_SCHEMA).parquet(*logs) if logs else spark.createDataFrame([], LOG_SCHEMA)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ridegrid.jobs import curation
 from ridegrid.operators.setops import union_all
-from ridegrid.plans.quality import quarantine_summary
+from ridegrid.plans.quality import mark_by_pickup, quarantine_summary
 from ridegrid.session import fresh_dir, prepare
 from ridegrid.settings import FHV, GREEN, YELLOW
-from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, QUARANTINED, RAW_TRIP_TABLES, stream_table, table_path
+from ridegrid.sources.tables import CURATED_FHV, CURATED_GREEN, CURATED_YELLOW, QUARANTINED, RAW_TRIP_TABLES, read_table, stream_table, table_path
 from ridegrid.streaming import live
 from ridegrid.streaming.alerts import gap_alerts
 from ridegrid.streaming.merge import start_incremental_merge
@@ -127,7 +127,9 @@ def stream_validate_trips(spark: SparkSession, source_dir: str, work_dir: str |
         q.awaitTermination()
     parts = []
     for name in RAW_TRIP_TABLES:
-        held = spark.read.parquet(f"{work_dir}/validated/{name}.parquet").where(F.col(QUARANTINED).cast("boolean"))
+        # A table without rows leaves no file to take the columns from.
+        schema = mark_by_pickup(read_table(spark, source_dir, name), name).schema
+        held = spark.read.schema(schema).parquet(f"{work_dir}/validated/{name}.parquet").where(F.col(QUARANTINED).cast("boolean"))
         parts.append(quarantine_summary(held, name))
     return union_all(*parts)
 

@@ -125,7 +125,7 @@ def trained_demand_forecast(
     """Gradient-boosted trees with absolute loss, trained only on buckets before ``holdout_start``.
 
     Absolute loss fits the conditional median, the best point forecast for absolute error on
-    sparse counts. Returns the held-out predictions and the model's and baseline's mean
+    sparse counts. Without any bucket to train on, the baseline is the prediction. Returns the held-out predictions and the model's and baseline's mean
     absolute errors on them. ``features`` should be materialised (e.g. checkpointed), as the
     trees scan it once per iteration.
     """
@@ -137,10 +137,12 @@ def trained_demand_forecast(
     cutoff = F.lit(holdout_start).cast("timestamp")
     train = assembled.where(F.col("bucket_start") < cutoff).withColumn("label", F.col("actual").cast("double"))
     test = assembled.where(F.col("bucket_start") >= cutoff)
-    model = GBTRegressor(
-        featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter, maxDepth=max_depth, seed=seed
-    ).fit(train)
-    scored = model.transform(test).select(
+    if train.isEmpty():
+        predicted = test.withColumn("prediction", F.col("baseline"))
+    else:
+        trees = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+        predicted = trees.fit(train).transform(test)
+    scored = predicted.select(
         "pulocationid",
         "bucket_start",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted"),

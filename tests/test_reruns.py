@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridegrid.functions.timeparse import parse_trip_time
-from ridegrid.jobs import catalog, curation, demand, forecast, gap, ingest, loads, quality, streams, trips
+from ridegrid.jobs import catalog, curation, demand, fleet, forecast, gap, ingest, loads, quality, streams, trips
 from ridegrid.jobs.common import TripSources
 from ridegrid.plans.trips import trip_sample
 from ridegrid.sources.catalog import register_parquet_table
@@ -200,3 +200,18 @@ def test_one_alert_per_episode_also_after_a_restart(spark):
     assert alerts() == alerts() == [("2019-01-01", "2019-01-04", 4, 7)]
     arrive(day(2, 2, 1) + day(2, 3, 1))
     assert alerts() == [("2019-01-01", "2019-01-04", 4, 7), ("2019-02-01", "2019-02-03", 3, 3)]
+
+
+def test_jobs_without_trips(spark):
+    folder = write_source(spark, fresh())
+    assert loads.load_monthly_files(spark, folder).collect() == []
+    assert streams.stream_validate_trips(spark, folder).collect() == []
+    for job in (fleet.trips_under_way, fleet.vehicle_rebalancing, fleet.zone_communities, fleet.demand_change_points, forecast.reconciled_demand_forecast):
+        assert job(spark, folder).count() == 0
+
+
+def test_forecast_without_earlier_trips_is_the_baseline(spark):
+    rows = [{"lpep_pickup_datetime": f"2020-08-01 10:{i:02d}:00", "lpep_dropoff_datetime": "2020-08-01 11:00:00", "pulocationid": 1, "dolocationid": 1, "src_file": "f"} for i in range(6)]
+    folder = write_source(spark, fresh(), green_zone_trips=rows)
+    predicted = {str(r.bucket_start): r.predicted for r in forecast.trained_demand_forecast(spark, folder).collect()}
+    assert predicted["2020-08-01 10:10:00"] == 1.0

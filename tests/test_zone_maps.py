@@ -90,3 +90,16 @@ def test_trips_are_located_as_by_looking_at_every_box(spark):
     for r in rows:
         assert expected(r.pickup_longitude, r.pickup_latitude) == (r.pulocationid, r.pickup_zone, r.pickup_borough)
         assert expected(r.dropoff_longitude, r.dropoff_latitude) == (r.dolocationid, r.dropoff_zone, r.dropoff_borough)
+
+
+def test_no_content_ends_the_job(spark):
+    good = zipped_map([(False, (0.0, 0.0, 1.0, 1.0), ("no number", "A", 1, "N", "", 1, 1))])
+    encrypted = bytearray(good)
+    for mark, at in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        start = encrypted.find(mark)
+        while start >= 0:
+            encrypted[start + at] |= 1
+            start = encrypted.find(mark, start + 1)
+    contents = {"good": good, "encrypted": bytes(encrypted), "cut": good[:200], "empty": b"", "noise": bytes(range(256)) * 9}
+    rows = decode_archives(spark.createDataFrame([(k, bytearray(v)) for k, v in contents.items()], "path string, content binary")).collect()
+    assert {r.path: (r.readable, r.zone, r.locationid) for r in rows} == {"good": (True, "A", None)} | {k: (False, None, None) for k in contents if k != "good"}
