@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.words import slices, words_of
+from ridegrid.llm.words import BYTE_BASE, run_hashes, slices, words_of
 
 # The model is fitted on at most this many texts of each language, taken by a hash of the id.
 TEXTS_PER_LANGUAGE = 1500
@@ -63,6 +64,34 @@ def _count(model_path: str):
     return run
 
 
+class PieceIndex:
+    """Finds the pieces within many words at once, by the hashes of their letters."""
+
+    def __init__(self, pieces: list[str]):
+        letters, ends = _letters(pieces)
+        hashes = run_hashes(letters, ends[:-1], ends[1:], BYTE_BASE)
+        self._order = np.argsort(hashes)
+        self._hashes = hashes[self._order]
+        # Most runs of letters are no piece; their first bits tell nearly all of them apart.
+        self._maybe = np.zeros(1 << 20, dtype=bool)
+        self._maybe[hashes >> np.uint64(44)] = True
+        self.lengths = np.unique(np.diff(ends)).tolist()
+
+    def find(self, letters: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the runs of ``length`` letters at ``starts`` are pieces, and the numbers of these."""
+        hashes = run_hashes(letters, starts, starts + length, BYTE_BASE)
+        hit = np.flatnonzero(self._maybe[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self._hashes, hashes[hit]), len(self._hashes) - 1)
+        same = self._hashes[at] == hashes[hit]
+        return hit[same], self._order[at[same]]
+
+
+def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all words in a row, each plus one, and the places between the words."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
+    return letters, np.cumsum([0, *map(len, words)])
+
+
 @dataclass
 class PieceModel:
     """Piece probabilities by language, and the word scores computed so far."""
@@ -72,31 +101,40 @@ class PieceModel:
     probability: np.ndarray  # piece x language; the last row is for an unknown letter
     _slots: dict[int, int] = field(default_factory=dict)
     _scores: np.ndarray | None = None
+    _index: PieceIndex | None = None
 
     def __getstate__(self):
-        return {**self.__dict__, "_slots": {}, "_scores": None}
+        return {**self.__dict__, "_slots": {}, "_scores": None, "_index": None}
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language, for words of about ``PART`` letters at most."""
-        words = [_WORD_START + w for w in words]
-        sizes = np.array([len(w) for w in words])
-        order = np.argsort(-sizes, kind="stable")
-        longest = int(sizes.max(initial=1))
-        forward = np.zeros((longest + 1, len(words), len(self.languages)))
-        forward[0] = 1
-        unknown = len(self.pieces)
-        limit = max(map(len, self.pieces), default=1)
-        for end in range(1, longest + 1):
-            live = order[: np.searchsorted(-sizes[order], -end, side="right")]
-            for start in range(max(0, end - limit), end):
-                own = [self.pieces.get(words[i][start:end], -1) for i in live]
-                own = np.array(own)
-                if start == end - 1:
-                    own[own < 0] = unknown
-                hit = own >= 0
-                rows = live[hit]
-                forward[end, rows] += forward[start, rows] * self.probability[own[hit]]
-        return np.log(forward[sizes, np.arange(len(words))])
+        if self._index is None:
+            self._index = PieceIndex(list(self.pieces))
+        letters, bounds = _letters([_WORD_START + w for w in words])
+        sizes = np.diff(bounds)
+        word = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(letters)) - bounds[word]
+        left = sizes[word] - place
+        hits = []
+        for length in {1, *self._index.lengths}:
+            starts = np.flatnonzero(left >= length)
+            which, piece = self._index.find(letters, starts, length)
+            if length == 1:
+                known = np.full(len(starts), len(self.pieces))
+                known[which] = piece
+                which, piece = np.arange(len(starts)), known
+            hits.append((starts[which], np.full(len(which), length), piece))
+        starts, lengths, piece = map(np.concatenate, zip(*hits))
+        # Each word has one more row than letters: the sums over all ways to reach that place.
+        rows = starts + word[starts]
+        forward = np.zeros((len(letters) + len(words), len(self.languages)))
+        forward[bounds[:-1] + np.arange(len(words))] = 1
+        # Pieces of one length that end at the same place of their words lie in different words.
+        step = (place[starts] + lengths) * (max(self._index.lengths) + 1) + lengths
+        order = np.argsort(step.astype(np.uint16) if step.max() < 1 << 16 else step, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(step[order])) + 1):
+            forward[rows[own] + lengths[own]] += forward[rows[own]] * self.probability[piece[own]]
+        return np.log(forward[bounds[1:] + np.arange(len(words))])
 
     def long_word_score(self, word: str) -> np.ndarray:
         """Log probability in each language of a word of any length."""
@@ -164,8 +202,21 @@ def fit(training: DataFrame, model_path: str, id_column: str = "doc_id", text_co
     return PieceModel(languages, pieces, uses / uses.sum(axis=0))
 
 
-def _identify(model: PieceModel, text_column: str):
+_latest: dict[bytes, PieceModel] = {}
+
+
+def _with_known_words(model: PieceModel) -> PieceModel:
+    """The same model as this process used last, if it did: it remembers the words of earlier tasks."""
+    key = sha256(repr(model.languages).encode() + model.probability.tobytes()).digest()
+    if key not in _latest:
+        _latest.clear()
+        _latest[key] = model
+    return _latest[key]
+
+
+def _identify(given: PieceModel, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _with_known_words(given)
         for batch in batches:
             for part in slices(batch, text_column):
                 total, n_words = model.text_scores(part.column(text_column))

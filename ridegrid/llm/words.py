@@ -22,7 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 # Odd multipliers of the polynomial hashes over bytes and over words.
-_BYTE_BASE = 0x9E3779B97F4A7C15
+BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 _powers: dict[int, np.ndarray] = {}
 
@@ -44,7 +44,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of values[start:end] for each pair, from one running sum."""
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _powers_of(base, len(values)), dtype=np.uint64, out=total[1:])
@@ -69,7 +69,7 @@ class Words:
 
     def hash_spans(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the words first to end - 1, for each pair."""
-        return _run_hashes(self.hashes, first, end, _WORD_BASE)
+        return run_hashes(self.hashes, first, end, _WORD_BASE)
 
     def runs(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``n`` consecutive words within one document."""
@@ -95,7 +95,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     doc = np.searchsorted(offsets, starts, side="right") - 1
-    hashes = _run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE)
+    hashes = run_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends, BYTE_BASE)
     return Words(data, starts, ends, doc, hashes, len(texts))
 
 
