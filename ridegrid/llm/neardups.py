@@ -144,21 +144,27 @@ def _further_trees(percent: int) -> int:
     return ceil(TREES * log(1 - share) / log(1 - share**DEPTH)) - TREES
 
 
-def _roots(sets: DataFrame, trees: int) -> DataFrame:
-    """The first node of each document in each tree, and the rest of its path there."""
+def _roots(sets: DataFrame, trees: int, *carried: str) -> DataFrame:
+    """The first node of each document in each tree, and the rest of its path there, beside the carried columns."""
 
     def root(t: Column) -> Column:
         return F.struct(F.xxhash64(t, F.element_at("tokens", t * DEPTH + 1)).alias("node"), F.slice("tokens", t * DEPTH + 2, DEPTH - 1).alias("path"))
 
-    return sets.select("id", F.inline(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), root)))
+    return sets.select("id", *carried, F.inline(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), root)))
 
 
-def _remaining_pairs(nodes: DataFrame, labels: DataFrame) -> tuple[list[DataFrame], list[DataFrame], DataFrame | None]:
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` with the group of each id; an id without links is its own group."""
+    own = labels.select("id", F.col("label").alias("given"))
+    return rows.join(own, "id", "left").withColumn("label", F.coalesce("given", "id")).drop("given")
+
+
+def _remaining_pairs(nodes: DataFrame) -> tuple[list[DataFrame], list[DataFrame], DataFrame | None]:
     """What may still link different groups: pairs from small nodes, and the members of nodes that stay large.
 
     The third result has the ids of all documents whose first node is large, if there may be any.
     """
-    members = nodes.join(labels, "id", "left").select("id", "node", "path", F.coalesce("label", "id").alias("label"))
+    members = nodes.select("id", "node", "path", "label")
     pairs, large, crowded = [], [], None
     for level in range(1, DEPTH + 1):
         open_nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -268,7 +274,7 @@ def near_duplicates(
 
     def joined(nodes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
         """All links and labels after a search of these trees, and the documents in their large nodes."""
-        pairs, large, crowded = _remaining_pairs(nodes, labels)
+        pairs, large, crowded = _remaining_pairs(nodes)
         more = [_confirm(reduce(DataFrame.union, pairs).distinct(), distinct, texts, shingle, percent, tokens)] if pairs else []
         more = [written(found, "links") for found in more + [_block_links(members, texts, shingle, percent) for members in large]]
         if all(found.isEmpty() for found in more):
@@ -276,12 +282,13 @@ def near_duplicates(
         every = reduce(DataFrame.union, more, links)
         return every, smallest_reachable(every), crowded
 
-    links, labels, crowded = joined(nodes)
+    links, labels, crowded = joined(_labelled(nodes, labels))
     if crowded is not None and not (crowded := written(crowded, "crowded")).isEmpty():
         trees = _further_trees(percent)
         again = texts.join(broadcast_if_small(crowded), "id", "left_semi").mapInArrow(_signatures(shingle, trees * DEPTH, SEED + 1), schema)
-        again = written(again, "further-signatures")
-        links, labels, _ = joined(written(_roots(again, trees), "further-nodes"))
+        # Groups are looked up once per document, not once per tree.
+        again = written(_labelled(again, labels), "further-signatures")
+        links, labels, _ = joined(written(_roots(again, trees, "label"), "further-nodes"))
     copies = distinct.select(*digest, F.col("id").alias("first")).join(labels.withColumnRenamed("id", "first"), "first", "left")
     return signed.join(copies.select(*digest, F.coalesce("label", "first").alias("group")), digest, "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("group", "id").alias("component_id")
