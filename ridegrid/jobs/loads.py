@@ -20,6 +20,25 @@ from ridegrid.sources.tables import has_table, table_path
 SOURCES = {FHV: plans.FHV_SOURCES, GREEN: plans.GREEN_SOURCES, YELLOW: plans.YELLOW_SOURCES}
 LOG = "load_log"
 LOG_SCHEMA = "Category string, file_month string, raw_rows bigint, curated_rows bigint, merged_rows bigint"
+UPKEEP_LOG = "upkeep_log"
+CURATED, MERGED = "curated", "merged"
+
+
+def finished(spark: SparkSession, log: str) -> int:
+    """How many numbered entries a log has; an entry counts once it is completely written."""
+    number = 0
+    while has_table(spark, log, str(number)):
+        number += 1
+    return number
+
+
+def saved_folders(spark: SparkSession, target: str, table: str) -> list[str]:
+    """The folders that make up a saved table: its latest compacted version, then the loads since."""
+    compactions, first, folders = finished(spark, f"{target}/{UPKEEP_LOG}"), 0, []
+    if compactions:
+        latest = spark.read.parquet(table_path(f"{target}/{UPKEEP_LOG}", str(compactions - 1))).first()
+        first, folders = latest["loads"], [f"{target}/{table}/{latest['version']}"]
+    return folders + [f"{target}/{table}/load={i}" for i in range(first, finished(spark, f"{target}/{LOG}"))]
 
 
 def _rows_of_months(src: TripSources, months: list[str]) -> DataFrame:
@@ -48,7 +67,7 @@ def _load(src: TripSources, months: list[str], number: int, target: str) -> None
         # Equal rows have equal pickups, so only the saved months that this load touches are read.
         months = [r[0] for r in raw.select(month_text("pickup_datetime")).distinct().collect()]
         touched = F.col("pickup_month").isin([m for m in months if m]) | (F.col("pickup_month").isNull() & F.lit(None in months))
-        saved = union_all(*[spark.read.schema(new.schema).parquet(f"{target}/curated/load={i}") for i in range(number)]).where(touched)
+        saved = union_all(*[spark.read.schema(new.schema).parquet(folder) for folder in saved_folders(spark, target, CURATED)]).where(touched)
         same = [new[c].eqNullSafe(saved[c]) for c in TAGGED_COLUMNS]
         new = new.join(saved, same, "left_anti")
     new.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(f"{target}/curated/load={number}")
@@ -72,9 +91,7 @@ def load_monthly_files(spark: SparkSession, source_dir: str, target: str | None
     """
     src = TripSources(spark, source_dir)
     target = target or fresh_dir(spark, "monthly-loads")
-    number = 0
-    while has_table(spark, f"{target}/{LOG}", str(number)):
-        number += 1
+    number = finished(spark, f"{target}/{LOG}")
     logs = [table_path(f"{target}/{LOG}", str(i)) for i in range(number)]
     loaded = {r[0] for r in spark.read.parquet(*logs).select("file_month").distinct().collect()} if logs else set()
     files = union_all(*[src.table(table).select(file_month("src_file").alias("m")).distinct() for sources in SOURCES.values() for table, _ in sources])
