@@ -89,60 +89,80 @@ def location_centres(shapes: DataFrame) -> DataFrame:
 def cheapest_moves(spare: np.ndarray, lacking: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Whole moves from each place with spare vehicles to each that lacks some, as many as possible at the least cost.
 
-    Vehicles are sent along the cheapest way that is left, which may redirect earlier ones; each
-    intermediate plan is the cheapest for its number of vehicles, and so is the last.
+    Each place of the side with fewer vehicles is served in turn, along the cheapest way that is left,
+    which may redirect earlier moves. A place of the other side that has run out carries a price, so
+    that a search only has to look at the few places that compete for the same vehicles.
     """
-    spare, lacking = spare.copy(), lacking.copy()
+    if spare.sum() > lacking.sum():
+        return cheapest_moves(lacking, spare, cost.T).T
+    costs, room = list(np.ascontiguousarray(cost, dtype=np.float64)), lacking.tolist()
+    price = np.zeros(len(room))
+    # The vehicles that each column gets from each row.
+    sent: list[dict[int, int]] = [{} for _ in room]
+    huge = 1e30
+    for start, left in enumerate(spare.tolist()):
+        while left:
+            # Ways without the price at their end; columns that were looked at are shut by a huge price.
+            ways, sent_by, entry = costs[start].copy(), np.full(len(room), start), {start: -1}
+            shut, full = price.copy(), []
+            open_ways = True
+            while left and open_ways:
+                totals = ways + shut
+                column = int(totals.argmin())
+                while not room[column]:
+                    way = float(ways[column])
+                    full.append((column, float(totals[column])))
+                    ways[column], shut[column] = -huge, 3 * huge
+                    # Whoever sends vehicles to a full place can send them elsewhere instead.
+                    for row in sent[column]:
+                        if row not in entry:
+                            entry[row] = column
+                            others = costs[row] + (way - costs[row][column])
+                            sent_by[others < ways] = row
+                            np.minimum(ways, others, out=ways)
+                    totals = ways + shut
+                    column = int(totals.argmin())
+                total, last = float(totals[column]), column
+                gained, freed = [], []
+                while column >= 0:
+                    row = int(sent_by[column])
+                    gained.append((row, column))
+                    column = entry[row]
+                    if column >= 0:
+                        freed.append((row, column))
+                n = min(left, room[last], *[sent[column][row] for row, column in freed])
+                for row, column in gained:
+                    sent[column][row] = sent[column].get(row, 0) + n
+                for row, column in freed:
+                    sent[column][row] -= n
+                    if not sent[column][row]:
+                        # What was found through this move is no longer true, so the search starts anew.
+                        del sent[column][row]
+                        open_ways = False
+                room[last] -= n
+                left -= n
+            for place, reached in full:
+                price[place] += total - reached
     moves = np.zeros(cost.shape, dtype=np.int64)
-    rows, columns = np.arange(cost.shape[0]), np.arange(cost.shape[1])
-    while spare.any() and lacking.any():
-        to_row, to_column = np.where(spare > 0, 0.0, np.inf), np.full(len(columns), np.inf)
-        sent_by, redirected = np.full(len(columns), -1), np.full(len(rows), -1)
-        while True:
-            # Only ways that are really shorter replace others, so that equal ones never form a circle.
-            nearest = (to_row[:, None] + cost).argmin(axis=0)
-            ways = to_row[nearest] + cost[nearest, columns]
-            shorter = ways < to_column - 1e-9
-            if not shorter.any():
-                break
-            to_column, sent_by = np.where(shorter, ways, to_column), np.where(shorter, nearest, sent_by)
-            # A vehicle that a row already sends to a column can go elsewhere instead.
-            back = np.where(moves > 0, to_column - cost, np.inf)
-            taken = back.argmin(axis=1)
-            shorter = back[rows, taken] < to_row - 1e-9
-            to_row, redirected = np.where(shorter, back[rows, taken], to_row), np.where(shorter, taken, redirected)
-        column = int(np.where(lacking > 0, to_column, np.inf).argmin())
-        way, last = [], column
-        while True:
-            row = int(sent_by[column])
-            way.append((row, column))
-            if redirected[row] < 0:
-                break
-            column = int(redirected[row])
-        freed = [(way[i][0], way[i + 1][1]) for i in range(len(way) - 1)]
-        n = min(spare[row], lacking[last], *[moves[place] for place in freed])
-        for place in way:
-            moves[place] += n
-        for place in freed:
-            moves[place] -= n
-        spare[row] -= n
-        lacking[last] -= n
+    for column, rows in enumerate(sent):
+        moves[list(rows), column] = list(rows.values())
     return moves
 
 
 def _plan_day(gaps: pd.DataFrame) -> pd.DataFrame:
     """The moves of every bucket of one day."""
+    gaps = gaps.sort_values("bucket_start", kind="stable")
+    places, gap, buckets = gaps["locationid"].to_numpy(), gaps["gap"].to_numpy(), gaps["bucket_start"].to_numpy()
+    x, y = gaps["x"].to_numpy(), gaps["y"].to_numpy()
     plans = []
-    for bucket, rows in gaps.groupby("bucket_start", sort=False):
-        has, lacks = rows[rows["gap"] < 0], rows[rows["gap"] > 0]
-        if has.empty or lacks.empty:
-            continue
-        miles = np.hypot(has["x"].to_numpy()[:, None] - lacks["x"].to_numpy(), has["y"].to_numpy()[:, None] - lacks["y"].to_numpy()) / 5280
-        moves = cheapest_moves(-has["gap"].to_numpy(), lacks["gap"].to_numpy(), miles)
+    for rows in np.split(np.arange(len(gaps)), np.flatnonzero(buckets[1:] != buckets[:-1]) + 1):
+        has, lacks = rows[gap[rows] < 0], rows[gap[rows] > 0]
+        miles = np.hypot(x[has][:, None] - x[lacks], y[has][:, None] - y[lacks]) / 5280
+        moves = cheapest_moves(-gap[has], gap[lacks], miles)
         a, b = np.nonzero(moves)
-        ends = has["locationid"].to_numpy()[a], lacks["locationid"].to_numpy()[b]
-        plans.append(pd.DataFrame({"bucket_start": bucket, "from_locationid": ends[0], "to_locationid": ends[1], "vehicles": moves[a, b], "miles": miles[a, b]}))
-    return pd.concat(plans) if plans else pd.DataFrame(columns=["bucket_start", "from_locationid", "to_locationid", "vehicles", "miles"])
+        plans.append((buckets[has[a]], places[has[a]], places[lacks[b]], moves[a, b], miles[a, b]))
+    columns = ("bucket_start", "from_locationid", "to_locationid", "vehicles", "miles")
+    return pd.DataFrame({name: np.concatenate(parts) for name, parts in zip(columns, zip(*plans))})
 
 
 def vehicle_rebalancing(gap_10min: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -154,7 +174,5 @@ def vehicle_rebalancing(gap_10min: DataFrame, shapes: DataFrame) -> DataFrame:
     """
     centres = broadcast_if_small(location_centres(shapes))
     located = gap_10min.where("gap != 0").join(centres, "locationid").select("bucket_start", "locationid", "gap", "x", "y")
-    both = Window.partitionBy("bucket_start")
-    solvable = located.select("*", F.min("gap").over(both).alias("_low"), F.max("gap").over(both).alias("_high")).where("_low < 0 and _high > 0")
     schema = "bucket_start timestamp, from_locationid bigint, to_locationid bigint, vehicles bigint, miles double"
-    return solvable.drop("_low", "_high").groupBy(F.to_date("bucket_start").alias("_day")).applyInPandas(_plan_day, schema)
+    return located.groupBy(F.to_date("bucket_start").alias("_day")).applyInPandas(_plan_day, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import time
 from itertools import combinations, permutations
 
 import numpy as np
@@ -45,6 +46,17 @@ def test_moves_are_the_cheapest():
             assert np.isclose((moves * cost).sum(), min(sum(way[a, b] for a, b in zip(few, order)) for order in permutations(many, len(few))))
 
 
+def test_busy_buckets_are_planned_quickly():
+    rng = np.random.default_rng(3)
+    places = rng.random((240, 2)) * 20
+    cost = np.hypot(*(places[:120, None] - places[120:]).transpose(2, 0, 1))
+    spare, lacking = rng.integers(1, 12, 120), rng.integers(1, 12, 120)
+    began = time.process_time()
+    moves = cheapest_moves(spare, lacking, cost)
+    assert time.process_time() - began < 0.15
+    assert (moves.sum(1) <= spare).all() and (moves.sum(0) <= lacking).all() and moves.sum() == min(spare.sum(), lacking.sum())
+
+
 def test_every_bucket_moves_as_many_vehicles_as_it_can(spark):
     folder = data_dir("sf0.001")
     plan = jobs.vehicle_rebalancing(spark, folder).toPandas()
