@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from ridegrid.functions.text import file_month
 from ridegrid.functions.timeparse import date_parts, in_years, month_text
 from ridegrid.jobs.common import TripSources
-from ridegrid.operators.conform import TRIP_COLUMNS, conform
+from ridegrid.operators.conform import COORDINATE_COLUMNS, TRIP_COLUMNS, conform
 from ridegrid.operators.setops import union_all
 from ridegrid.plans import curate as plans
-from ridegrid.plans.trips import TAGGED_COLUMNS
 from ridegrid.session import fresh_dir
 from ridegrid.settings import FHV, GREEN, YELLOW
 from ridegrid.sources.sinks import DAY_PARTITIONS
@@ -22,6 +21,14 @@ LOG = "load_log"
 LOG_SCHEMA = "Category string, file_month string, raw_rows bigint, curated_rows bigint, merged_rows bigint"
 UPKEEP_LOG = "upkeep_log"
 CURATED, MERGED = "curated", "merged"
+SCHEMAS = {
+    CURATED: (
+        "Category string, pickup_datetime timestamp, dropoff_datetime timestamp, pulocationid bigint, dolocationid bigint, "
+        "pickup_longitude double, pickup_latitude double, pickup_zone string, pickup_borough string, dropoff_longitude double, "
+        "dropoff_latitude double, dropoff_zone string, dropoff_borough string, trip_distance double, file_month string, pickup_month string"
+    ),
+    MERGED: "Category string, pickup_datetime timestamp, pickup_zone string, year string, month string, day string",
+}
 
 
 def finished(spark: SparkSession, log: str) -> int:
@@ -41,17 +48,36 @@ def saved_folders(spark: SparkSession, target: str, table: str) -> list[str]:
     return folders + [f"{target}/{table}/load={i}" for i in range(first, finished(spark, f"{target}/{LOG}"))]
 
 
-def _rows_of_months(src: TripSources, months: list[str]) -> DataFrame:
+def _waiting_files(src: TripSources, loaded: set[str]) -> dict[str, list[tuple[str, str]]]:
+    """The file months that are not loaded yet, in order, each with its tables and source files."""
+    files = [src.table(table).select(F.lit(table).alias("of"), "src_file", file_month("src_file").alias("m")).distinct() for sources in SOURCES.values() for table, _ in sources]
+    months: dict[str, list[tuple[str, str]]] = {}
+    for table, name, month in union_all(*files).where("m is not null").orderBy("m").collect():
+        if month not in loaded:
+            months.setdefault(month, []).append((table, name))
+    return months
+
+
+def _rows_of_months(src: TripSources, months: dict[str, list[tuple[str, str]]]) -> DataFrame:
     """Conformed raw trips of the given file months, with ``Category`` and ``file_month``."""
     parts = []
     for category, sources in SOURCES.items():
         for table, layout in sources:
-            rows = src.table(table).withColumn("file_month", file_month("src_file")).where(F.col("file_month").isin(months))
+            # Names, unlike the months in them, let a read skip the parts of a table that hold other files.
+            names = [name for files in months.values() for of, name in files if of == table]
+            rows = src.table(table).where(F.col("src_file").isin(names)).withColumn("file_month", file_month("src_file"))
             parts.append(conform(rows, layout, "file_month").withColumn("Category", F.lit(category)))
     return union_all(*parts)
 
 
-def _load(src: TripSources, months: list[str], number: int, target: str) -> None:
+def _as_conformed(saved: DataFrame) -> DataFrame:
+    """Saved curated trips as the conformed trips they came from: an end with a location id had no coordinates."""
+    ids = {"pickup": "pulocationid", "dropoff": "dolocationid"}
+    recorded = {c: F.when(F.col(ids[c.split("_")[0]]).isNull(), F.col(c)) for c in COORDINATE_COLUMNS}
+    return saved.select("Category", *[recorded.get(c, F.col(c)).alias(c) for c in TRIP_COLUMNS])
+
+
+def _load(src: TripSources, months: dict[str, list[tuple[str, str]]], number: int, target: str) -> None:
     """Curate one load and add it to the saved tables.
 
     Each load has folders of its own, which a repeated attempt replaces, and counts only once its
@@ -59,17 +85,18 @@ def _load(src: TripSources, months: list[str], number: int, target: str) -> None
     """
     spark = src.spark
     raw = _rows_of_months(src, months)
+    trips = raw
+    if number:
+        # Equal rows have equal pickups, so only the saved months that this load touches are read.
+        pickups = [r[0] for r in raw.select(month_text("pickup_datetime")).distinct().collect()]
+        touched = F.col("pickup_month").isin([m for m in pickups if m]) | (F.col("pickup_month").isNull() & F.lit(None in pickups))
+        saved = union_all(*[spark.read.schema(SCHEMAS[CURATED]).parquet(folder) for folder in saved_folders(spark, target, CURATED)]).where(touched)
+        trips = raw.unionByName(_as_conformed(saved).withColumn("file_month", F.lit("")))
     # For-hire trips have no distance, so the column is NULL there and all categories fit one table.
-    firsts = raw.groupBy("Category", *TRIP_COLUMNS).agg(F.min("file_month").alias("file_month"))
+    # Saved trips carry an empty month, which comes before all others: what is left is new.
+    firsts = trips.groupBy("Category", *TRIP_COLUMNS).agg(F.min("file_month").alias("file_month")).where("file_month != ''")
     new = plans.with_zones(firsts, src.zone_table, True, src.zones_broadcastable, "Category", "file_month")
     new = new.withColumn("pickup_month", month_text("pickup_datetime"))
-    if number:
-        # Equal rows have equal pickups, so only the saved months that this load touches are read.
-        months = [r[0] for r in raw.select(month_text("pickup_datetime")).distinct().collect()]
-        touched = F.col("pickup_month").isin([m for m in months if m]) | (F.col("pickup_month").isNull() & F.lit(None in months))
-        saved = union_all(*[spark.read.schema(new.schema).parquet(folder) for folder in saved_folders(spark, target, CURATED)]).where(touched)
-        same = [new[c].eqNullSafe(saved[c]) for c in TAGGED_COLUMNS]
-        new = new.join(saved, same, "left_anti")
     new.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(f"{target}/curated/load={number}")
     new = spark.read.schema(new.schema).parquet(f"{target}/curated/load={number}")
 
@@ -94,10 +121,10 @@ def load_monthly_files(spark: SparkSession, source_dir: str, target: str | None
     number = finished(spark, f"{target}/{LOG}")
     logs = [table_path(f"{target}/{LOG}", str(i)) for i in range(number)]
     loaded = {r[0] for r in spark.read.parquet(*logs).select("file_month").distinct().collect()} if logs else set()
-    files = union_all(*[src.table(table).select(file_month("src_file").alias("m")).distinct() for sources in SOURCES.values() for table, _ in sources])
-    waiting = sorted({r["m"] for r in files.where("m is not null").distinct().collect()} - loaded)
+    files = _waiting_files(src, loaded)
+    waiting = list(files)
     for start in range(0, len(waiting), months_per_load):
-        _load(src, waiting[start : start + months_per_load], number, target)
+        _load(src, {month: files[month] for month in waiting[start : start + months_per_load]}, number, target)
         logs.append(table_path(f"{target}/{LOG}", str(number)))
         number += 1
     return spark.read.schema(LOG_SCHEMA).parquet(*logs) if logs else spark.createDataFrame([], LOG_SCHEMA)

@@ -9,20 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridegrid.jobs.loads import CURATED, LOG, MERGED, SOURCES, UPKEEP_LOG, finished, load_monthly_files, saved_folders
+from ridegrid.jobs.loads import CURATED, LOG, MERGED, SCHEMAS, SOURCES, UPKEEP_LOG, finished, load_monthly_files, saved_folders
 from ridegrid.session import fresh_dir, prepare
 from ridegrid.sources.sinks import DAY_PARTITIONS
 from ridegrid.sources.tables import table_path
 
 FILE_BYTES = 128 << 20
-SCHEMAS = {
-    CURATED: (
-        "Category string, pickup_datetime timestamp, dropoff_datetime timestamp, pulocationid bigint, dolocationid bigint, "
-        "pickup_longitude double, pickup_latitude double, pickup_zone string, pickup_borough string, dropoff_longitude double, "
-        "dropoff_latitude double, dropoff_zone string, dropoff_borough string, trip_distance double, file_month string, pickup_month string"
-    ),
-    MERGED: "Category string, pickup_datetime timestamp, pickup_zone string, year string, month string, day string",
-}
 REPORT = ("saved_table", "rows", "files_before", "files_after")
 
 

@@ -114,6 +114,19 @@ def test_monthly_loads_match_curation(spark):
     assert sorted(glob.glob(f"{target}/**/*.parquet", recursive=True)) == files
 
 
+def test_a_load_skips_other_files_and_joins_no_saved_trips(spark, monkeypatch):
+    def trip(month, minute):
+        return {"lpep_pickup_datetime": f"2019-01-01 10:{minute:02d}:00", "lpep_dropoff_datetime": "2019-01-01 11:00:00", "pulocationid": 1, "src_file": f"green_tripdata_2019-{month:02d}.csv"}
+
+    folder = write_source(spark, fresh(), green_zone_trips=[trip(1, 0), trip(1, 1), trip(2, 1), trip(2, 2), trip(3, 0), trip(3, 2)])
+    files = {f"2019-{m:02d}": [("green_zone_trips", f"green_tripdata_2019-{m:02d}.csv")] for m in (1, 2)}
+    plan = loads._rows_of_months(TripSources(spark, folder), files)._jdf.queryExecution().executedPlan().toString()
+    assert "In(src_file" in plan
+    monkeypatch.setattr(type(spark.range(0)), "join", lambda self, other, on=None, how=None, join=type(spark.range(0)).join: pytest.fail("joined") if how == "left_anti" else join(self, other, on, how))
+    log = loads.load_monthly_files(spark, folder, months_per_load=1).orderBy("file_month").collect()
+    assert [(r.raw_rows, r.curated_rows) for r in log] == [(2, 2), (2, 1), (2, 0)]
+
+
 def test_far_future_dropoff_does_not_make_trips_late(spark):
     def trip(month, dropoff=None):
         return {"lpep_pickup_datetime": f"2019-{month:02d}-01 10:00:00", "lpep_dropoff_datetime": dropoff or f"2019-{month:02d}-01 10:20:00", "pulocationid": 1, "dolocationid": 1, "src_file": "f"}
