@@ -184,7 +184,7 @@ def _land_files(spark: SparkSession, manifest: DataFrame, target: str) -> dict[t
         def land(month) -> str:
             rows = read_raw(spark, month["paths"], schema, line_breaks)
             folder = f"{target}/{month['place']}"
-            rows.write.options(**CSV_FORMAT).option("maxRecordsPerFile", LANDED_ROWS).mode("overwrite").csv(folder)
+            rows.write.options(**CSV_FORMAT, compression="gzip").option("maxRecordsPerFile", LANDED_ROWS).mode("overwrite").csv(folder)
             return folder
 
         with ThreadPoolExecutor(FILES_AT_ONCE) as pool:

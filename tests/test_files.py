@@ -85,3 +85,5 @@ def test_from_csv_files_to_curated_trips(spark):
         places = {os.path.relpath(folder, f"{target}/landed") for folder, _, names in os.walk(f"{target}/landed") if "_SUCCESS" in names}
         assert places == {"yellow_tripdata_1/2019-01", "yellow_tripdata_2/2019-03", "fhv_tripdata_1/2016-02", "fhv_tripdata_1/2016-03"}
         assert spark.read.parquet(f"{target}/schema_changes").count() == 3
+        parts = [name for _, _, names in os.walk(f"{target}/landed") for name in names if name.startswith("part-")]
+        assert parts and all(name.endswith(".csv.gz") for name in parts)
