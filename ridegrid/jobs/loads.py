@@ -50,9 +50,9 @@ def saved_folders(spark: SparkSession, target: str, table: str) -> list[str]:
 
 def _waiting_files(src: TripSources, loaded: set[str]) -> dict[str, list[tuple[str, str]]]:
     """The file months that are not loaded yet, in order, each with its tables and source files."""
-    files = [src.table(table).select(F.lit(table).alias("of"), "src_file", file_month("src_file").alias("m")).distinct() for sources in SOURCES.values() for table, _ in sources]
+    files = [src.table(table).select("src_file").distinct().withColumn("of", F.lit(table)) for sources in SOURCES.values() for table, _ in sources]
     months: dict[str, list[tuple[str, str]]] = {}
-    for table, name, month in union_all(*files).where("m is not null").orderBy("m").collect():
+    for table, name, month in union_all(*files).select("of", "src_file", file_month("src_file").alias("m")).where("m is not null").orderBy("m").collect():
         if month not in loaded:
             months.setdefault(month, []).append((table, name))
     return months
@@ -64,8 +64,12 @@ def _rows_of_months(src: TripSources, months: dict[str, list[tuple[str, str]]])
     for category, sources in SOURCES.items():
         for table, layout in sources:
             # Names, unlike the months in them, let a read skip the parts of a table that hold other files.
-            names = [name for files in months.values() for of, name in files if of == table]
-            rows = src.table(table).where(F.col("src_file").isin(names)).withColumn("file_month", file_month("src_file"))
+            names = {name: month for month, files in months.items() for of, name in files if of == table}
+            if not names:
+                continue
+            # Looking the month up is much cheaper than taking it from the name in every row.
+            month_of = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
+            rows = src.table(table).where(F.col("src_file").isin(list(names))).withColumn("file_month", month_of[F.col("src_file")])
             parts.append(conform(rows, layout, "file_month").withColumn("Category", F.lit(category)))
     return union_all(*parts)
 
@@ -85,28 +89,36 @@ def _load(src: TripSources, months: dict[str, list[tuple[str, str]]], number: in
     """
     spark = src.spark
     raw = _rows_of_months(src, months)
+    # One pass tells both what the log needs and which pickup months arrive; it leaves a few rows per month.
+    arrived = raw.groupBy("Category", "file_month", month_text("pickup_datetime").alias("pickup_month")).agg(F.count("*").alias("n")).cache()
     trips = raw
     if number:
         # Equal rows have equal pickups, so only the saved months that this load touches are read.
-        pickups = [r[0] for r in raw.select(month_text("pickup_datetime")).distinct().collect()]
+        pickups = [r[0] for r in arrived.select("pickup_month").distinct().collect()]
         touched = F.col("pickup_month").isin([m for m in pickups if m]) | (F.col("pickup_month").isNull() & F.lit(None in pickups))
         saved = union_all(*[spark.read.schema(SCHEMAS[CURATED]).parquet(folder) for folder in saved_folders(spark, target, CURATED)]).where(touched)
         trips = raw.unionByName(_as_conformed(saved).withColumn("file_month", F.lit("")))
     # For-hire trips have no distance, so the column is NULL there and all categories fit one table.
     # Saved trips carry an empty month, which comes before all others: what is left is new.
     firsts = trips.groupBy("Category", *TRIP_COLUMNS).agg(F.min("file_month").alias("file_month")).where("file_month != ''")
-    new = plans.with_zones(firsts, src.zone_table, True, src.zones_broadcastable, "Category", "file_month")
-    new = new.withColumn("pickup_month", month_text("pickup_datetime"))
-    new.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(f"{target}/curated/load={number}")
+    firsts = firsts.withColumn("pickup_month", month_text("pickup_datetime"))
+    if src.zones_broadcastable:
+        # Zones make rows several times wider, so rows are dealt out by month before they get them.
+        firsts = firsts.hint("rebalance", "pickup_month")
+    new = plans.with_zones(firsts, src.zone_table, True, src.zones_broadcastable, "Category", "file_month", "pickup_month")
+    if not src.zones_broadcastable:
+        new = new.hint("rebalance", "pickup_month")
+    new.write.mode("overwrite").partitionBy("pickup_month").parquet(f"{target}/curated/load={number}")
     new = spark.read.schema(new.schema).parquet(f"{target}/curated/load={number}")
 
     merged = new.where(in_years("pickup_datetime")).select("Category", "pickup_datetime", "pickup_zone", *date_parts("pickup_datetime"))
     merged.repartition(*DAY_PARTITIONS).write.mode("overwrite").partitionBy(*DAY_PARTITIONS).parquet(f"{target}/merged/load={number}")
 
     counts = new.groupBy("Category", "file_month").agg(F.count("*").alias("curated_rows"), F.count_if(in_years("pickup_datetime")).alias("merged_rows"))
-    log = raw.groupBy("Category", "file_month").agg(F.count("*").alias("raw_rows")).join(counts, ["Category", "file_month"], "left")
+    log = arrived.groupBy("Category", "file_month").agg(F.sum("n").alias("raw_rows")).join(counts, ["Category", "file_month"], "left")
     log = log.select("Category", "file_month", "raw_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("curated_rows", "merged_rows")])
     log.write.mode("overwrite").parquet(f"{target}/{LOG}/{number}.parquet")
+    arrived.unpersist()
 
 
 def load_monthly_files(spark: SparkSession, source_dir: str, target: str | None = None, months_per_load: int = 36) -> DataFrame:

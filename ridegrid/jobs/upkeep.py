@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from uuid import uuid4
 
@@ -30,10 +31,13 @@ def _contents(rows: DataFrame, table: str) -> dict[str, tuple]:
     name = F.concat(F.lit("curated_"), F.lower("Category")) if table == CURATED else F.lit(MERGED)
     columns = sorted(c for c in rows.columns if c != "_file")
     # Null flags are hashed too, as the hash of a row passes over nulls.
-    row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
-    files = rows.groupBy(name.alias("name"), "_file").agg(F.count("*").alias("n"), F.sum(row_hash).alias("hash"))
-    found = files.groupBy("name").agg(F.sum("n").alias("n"), F.count("*").alias("files"), F.sum("hash").alias("hash"))
-    return {r["name"]: (r["n"], r["files"], r["hash"]) for r in found.collect()}
+    row_hash = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    # Half a hash at a time, a file's sum fits a long, which is much faster to add up than a decimal.
+    halves = {"high": F.shiftright(row_hash, 32), "low": row_hash.bitwiseAND(F.lit(0xFFFFFFFF))}
+    groups = ["Category", "_file"] if table == CURATED else ["_file"]
+    files = rows.groupBy(*groups).agg(F.count("*").alias("n"), *[F.sum(half).alias(h) for h, half in halves.items()])
+    found = files.groupBy(name.alias("name")).agg(F.sum("n").alias("n"), F.count("*").alias("files"), *[F.sum(F.col(h).cast("decimal(28,0)")).alias(h) for h in halves])
+    return {r["name"]: (r["n"], r["files"], (r["high"], r["low"])) for r in found.collect()}
 
 
 def _bytes(spark: SparkSession, folders: list[str]) -> int:
@@ -72,12 +76,17 @@ def compact_saved_tables(spark: SparkSession, target: str, file_bytes: int = FIL
             rows.repartition(*DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS).parquet(new)
         else:
             row_bytes = _bytes(spark, folders) / max(1, sum(n for n, _, _ in before.values()))
-            for category in SOURCES:
+
+            def write(category: str) -> None:
                 n = before.get(f"curated_{category.lower()}", (0,))[0]
                 own = rows.where(F.col("Category") == category).drop("Category")
                 # The later keys let a second with very many pickups be cut.
                 own = own.repartitionByRange(max(1, int(n * row_bytes / file_bytes)), "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
                 own.sortWithinPartitions("pickup_datetime").write.parquet(f"{new}/Category={category}")
+
+            # Large files mean few tasks for each category, so all categories are written at the same time.
+            with ThreadPoolExecutor(len(SOURCES)) as pool:
+                list(pool.map(write, SOURCES))
         after = _contents(read_saved(spark, [new], table), table)
         if {k: (v[0], v[2]) for k, v in before.items()} != {k: (v[0], v[2]) for k, v in after.items()}:
             raise RuntimeError(f"The compacted rows of {table} differ from the saved ones; {new} is not used")

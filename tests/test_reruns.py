@@ -122,6 +122,7 @@ def test_a_load_skips_other_files_and_joins_no_saved_trips(spark, monkeypatch):
     files = {f"2019-{m:02d}": [("green_zone_trips", f"green_tripdata_2019-{m:02d}.csv")] for m in (1, 2)}
     plan = loads._rows_of_months(TripSources(spark, folder), files)._jdf.queryExecution().executedPlan().toString()
     assert "In(src_file" in plan
+    assert "regexp_extract" not in plan  # the month of each file is known, so no row's file name is parsed
     monkeypatch.setattr(type(spark.range(0)), "join", lambda self, other, on=None, how=None, join=type(spark.range(0)).join: pytest.fail("joined") if how == "left_anti" else join(self, other, on, how))
     log = loads.load_monthly_files(spark, folder, months_per_load=1).orderBy("file_month").collect()
     assert [(r.raw_rows, r.curated_rows) for r in log] == [(2, 2), (2, 1), (2, 0)]

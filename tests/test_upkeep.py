@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import threading
 
 import pytest
 
@@ -76,5 +77,25 @@ def test_large_tables_are_cut_into_several_files(spark):
     assert saved(spark, target, loads.CURATED).select(*TAGGED_COLUMNS).count() == sum(r.rows for t, r in report.items() if t != "merged")
 
 
+def test_categories_are_written_at_the_same_time(spark, monkeypatch):
+    def trip(prefix, minute):
+        return {f"{prefix}pickup_datetime": f"2019-01-01 10:0{minute}:00", "pulocationid": 1, "src_file": "green_tripdata_2019-01.csv"}
+
+    tables = {"green_zone_trips": [trip("lpep_", 1)], "yellow_zone_trips": [trip("tpep_", 1), trip("tpep_", 2)], "fhv_zone_trips": [trip("", 1)]}
+    folder, target = write_source(spark, fresh(), **tables), fresh("upkeep-")
+    loads.load_monthly_files(spark, folder, target)
+    writer = type(spark.range(0).write)
+    together, parquet = threading.Barrier(3, timeout=60), writer.parquet
+
+    def wait_for_others(self, path, *args, **options):
+        if "/Category=" in path:
+            together.wait()
+        parquet(self, path, *args, **options)
+
+    monkeypatch.setattr(writer, "parquet", wait_for_others)
+    report = {r.saved_table: r.rows for r in upkeep.compact_saved_tables(spark, target).collect()}
+    assert report == {"curated_fhv": 1, "curated_green": 1, "curated_yellow": 2, "merged": 4}
+
+
 def test_upkeep_without_trips(spark):
     assert upkeep.curated_table_upkeep(spark, write_source(spark, fresh())).collect() == []
